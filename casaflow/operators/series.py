@@ -175,9 +175,9 @@ l AS (
 ),
 r AS (
   SELECT cbsa_code, report_date, sales,
-    CASE WHEN least(sales, l1) <> 0 THEN greatest(sales, l1) / least(sales, l1) END AS ratio_1,
-    CASE WHEN least(sales, l2) <> 0 THEN greatest(sales, l2) / least(sales, l2) END AS ratio_2,
-    CASE WHEN least(sales, l3) <> 0 THEN greatest(sales, l3) / least(sales, l3) END AS ratio_3,
+    CASE WHEN l1 IS NOT NULL AND least(sales, l1) <> 0 THEN greatest(sales, l1) / least(sales, l1) END AS ratio_1,
+    CASE WHEN l2 IS NOT NULL AND least(sales, l2) <> 0 THEN greatest(sales, l2) / least(sales, l2) END AS ratio_2,
+    CASE WHEN l3 IS NOT NULL AND least(sales, l3) <> 0 THEN greatest(sales, l3) / least(sales, l3) END AS ratio_3,
     CAST(sign(sales - l1) AS INTEGER) AS direction
   FROM l
 )
