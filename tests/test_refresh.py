@@ -101,3 +101,31 @@ def test_failed_audit_keeps_stage_tables(spark, odd_root, tmp_path_factory):
     assert stage.count() > 0
     with pytest.raises(ValueError):
         r.latest_intervals(spark, out)
+
+
+def test_metric_panel_counts_each_level_once(spark):
+    from casaflow.plans.market_panel import metric_panel
+
+    # Made-up fact: two sold listings in one ZIP of market 100, one still active.
+    rows = [
+        ("a", "p1", "l1", "active", date(2025, 1, 3), date(2025, 2, 10), date(2025, 1, 3), True, None, None, None),
+        ("a", "p1", "l1", "pending", date(2025, 2, 10), date(2025, 3, 5), date(2025, 1, 3), False, None, None, 38),
+        ("a", "p1", "l1", "sale", date(2025, 3, 5), date(2099, 12, 31), date(2025, 1, 3), False, 500000, 480000, None),
+        ("a", "p2", "l2", "active", date(2025, 1, 20), date(2099, 12, 31), date(2025, 1, 20), True, None, None, None),
+    ]
+    fact = spark.createDataFrame(
+        rows,
+        "feed string, property_id string, list_id string, status string, status_date date, next_status_date date, "
+        "list_date date, is_first_listing boolean, sale_price int, list_price int, dom int",
+    ).select("*", F.lit(100).alias("cbsa_code"), F.lit("Single Family").alias("property_class"),
+             F.lit(3).alias("bedrooms"), F.lit(1000).alias("sqft"), F.lit(6001).alias("county_fips"),
+             F.lit("12345").alias("zip"))
+    panel = metric_panel(fact, date(2025, 8, 20), floors={"market": 0, "market_segment": 0, "county": 0, "zip": 0})
+    got = {(x.region_type, x.region, x.report_date): x for x in panel.collect()}
+    jan = got[("market", "all", date(2025, 1, 31))]
+    assert (jan.active, jan.new_listings, jan.sales) == (2, 2, 0)
+    mar = got[("zip", "12345", date(2025, 3, 31))]
+    assert (mar.sales, mar.median_sale_price, mar.median_ppsf, mar.active) == (1, 500000, 500, 1)
+    assert abs(mar.mean_sale_to_ask - 500000 / 480000) < 1e-12
+    feb = got[("market_segment", "sfr_3_br", date(2025, 2, 28))]
+    assert (feb.pendings, feb.median_dom, feb.active) == (1, 38, 1)
