@@ -20,6 +20,10 @@ Models:
   added back;
 * ARIMA with automatic order among ARIMA(p, d, 0) with an optional seasonal
   AR term at lag 12, fitted by least squares, chosen by AICc;
+* harmonic regression (Fourier terms, order by AICc) with AR(1) errors;
+* a piecewise-linear trend with month effects;
+* temporal aggregation: smoothing at 1 to 12-month levels, averaged;
+* ridge regression on fixed random features of the lags;
 * the hybrid: the equal-weight mean of ARIMA, ETS, decomposition and Theta,
   with the widest member band.
 
@@ -234,6 +238,120 @@ def arima_model(y: np.ndarray, h: int) -> tuple[np.ndarray, np.ndarray]:
     return point, se
 
 
+# --------------------------------------------------------- regression models
+
+
+def _ols(x: np.ndarray, y: np.ndarray, ridge: float = 0.0) -> tuple[np.ndarray, float]:
+    a = x.T @ x + ridge * np.eye(x.shape[1])
+    coef = np.linalg.solve(a, x.T @ y)
+    r = y - x @ coef
+    return coef, float(r @ r)
+
+
+def _fourier(t: np.ndarray, k: int) -> list[np.ndarray]:
+    cols = []
+    for j in range(1, k + 1):
+        cols += [np.sin(2 * np.pi * j * t / SEASON), np.cos(2 * np.pi * j * t / SEASON)]
+    return cols
+
+
+def harmonic_model(y: np.ndarray, h: int) -> tuple[np.ndarray, np.ndarray]:
+    """Trend plus K Fourier pairs (K = 1..6 by AICc), with AR(1) errors carried into the forecast."""
+    n = len(y)
+    t = np.arange(n, dtype=float)
+    best = None
+    for k in range(1, 7):
+        x = np.column_stack([np.ones(n), t, *_fourier(t, k)])
+        if x.shape[1] >= n - 2:
+            continue
+        coef, sse = _ols(x, y)
+        p = x.shape[1] + 1
+        aicc = n * np.log(max(sse / n, 1e-300)) + 2 * p + 2 * p * (p + 1) / (n - p - 1)
+        if best is None or aicc < best[0]:
+            best = (aicc, k, coef, y - x @ coef)
+    _, k, coef, resid = best
+    phi = float(np.clip(resid[1:] @ resid[:-1] / max(resid[:-1] @ resid[:-1], 1e-300), -0.99, 0.99))
+    innov = resid[1:] - phi * resid[:-1]
+    sigma2 = float(innov @ innov / max(len(innov) - 1, 1))
+    tf = np.arange(n, n + h, dtype=float)
+    steps = np.arange(1, h + 1)
+    point = np.column_stack([np.ones(h), tf, *_fourier(tf, k)]) @ coef + resid[-1] * phi ** steps
+    var = sigma2 * np.cumsum(phi ** (2 * (steps - 1)))
+    return point, np.sqrt(var)
+
+
+def trend_season_model(y: np.ndarray, h: int, knot_every: int = 12, ridge: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Piecewise-linear trend (a hinge every ``knot_every`` months, ridge-shrunk) plus month effects."""
+    n = len(y)
+    t = np.arange(n + h, dtype=float)
+    knots = np.arange(knot_every, n - knot_every // 2, knot_every)
+    month = np.arange(n + h) % SEASON
+    cols = [np.ones(n + h), t] + [np.maximum(t - k, 0.0) for k in knots] + [(month == m).astype(float) for m in range(1, SEASON)]
+    x = np.column_stack(cols)
+    pen = np.ones(x.shape[1]) * ridge
+    pen[:2] = 0.0
+    a = x[:n].T @ x[:n] + np.diag(pen)
+    coef = np.linalg.solve(a, x[:n].T @ y)
+    resid = y - x[:n] @ coef
+    sigma = float(np.sqrt(resid @ resid / max(n - x.shape[1], 1)))
+    steps = np.arange(1, h + 1)
+    return x[n:] @ coef, sigma * np.sqrt(1 + steps / n)
+
+
+def multiscale_model(y: np.ndarray, h: int, levels: tuple[int, ...] = (1, 2, 3, 4, 6, 12)) -> tuple[np.ndarray, np.ndarray]:
+    """Forecasts of the series averaged over 1, 2, 3, 4, 6 and 12 months, spread back to months and averaged.
+
+    Seasonal indexes are removed first and added back to the combined
+    forecast, since averaging over 2 to 6 months would blur the season.
+    """
+    n = len(y)
+    season = seasonal_indexes(y)
+    y = y - season[np.arange(n) % SEASON]
+    outs, ses = [], []
+    for lvl in levels:
+        m = n // lvl
+        if m < 4:
+            continue
+        agg = y[n - m * lvl:].reshape(m, lvl).mean(axis=1)
+        steps = -(-h // lvl)
+        fit = _auto_ets(agg, seasonal_allowed=False)
+        point, se = _ets_forecast(fit, steps)
+        outs.append(np.repeat(point, lvl)[:h])
+        ses.append(np.repeat(se, lvl)[:h])
+    return np.mean(outs, axis=0) + season[(n + np.arange(h)) % SEASON], np.mean(ses, axis=0)
+
+
+def random_features_model(y: np.ndarray, h: int, lags: int = 12, hidden: int = 20, ridge: float = 1.0,
+                          seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """Ridge regression on fixed random tanh features of the last ``lags`` values, forecast recursively."""
+    n = len(y)
+    mu, sd = y.mean(), y.std() or 1.0
+    z = (y - mu) / sd
+    rows = n - lags
+    if rows < hidden // 2:
+        raise ValueError("too short for the lag features")
+    x = np.column_stack([z[lags - j:n - j] for j in range(1, lags + 1)])
+    rng = np.random.default_rng(seed)
+    w = rng.standard_normal((lags, hidden)) / np.sqrt(lags)
+    b = rng.standard_normal(hidden)
+
+    def features(v: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(v)), v, np.tanh(v @ w + b)])
+
+    f = features(x)
+    coef, sse = _ols(f, z[lags:], ridge)
+    sigma = np.sqrt(sse / max(rows - 1, 1))
+    hist = list(z)
+    preds = []
+    for _ in range(h):
+        v = np.array(hist[-1:-lags - 1:-1])[None, :]
+        nxt = float((features(v) @ coef)[0])
+        preds.append(nxt)
+        hist.append(nxt)
+    steps = np.arange(1, h + 1)
+    return np.array(preds) * sd + mu, sigma * sd * np.sqrt(steps)
+
+
 MODELS: dict[str, Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]] = {
     "ses": ets_model("ses"),
     "holt": ets_model("holt"),
@@ -243,6 +361,10 @@ MODELS: dict[str, Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]] =
     "theta": theta_model,
     "stl": decomposed_model,
     "arima": arima_model,
+    "harmonic": harmonic_model,
+    "trend_season": trend_season_model,
+    "multiscale": multiscale_model,
+    "random_features": random_features_model,
 }
 
 HYBRID_MEMBERS = ("arima", "ets", "stl", "theta")
@@ -393,6 +515,34 @@ def forecast_decomposed(spark, root: str, as_of=None) -> DataFrame:
     return forecast_panel(_market_series(spark, root, as_of or DEFAULT_AS_OF), SERIES_KEYS, ("stl",))
 
 
+def forecast_harmonic(spark, root: str, as_of=None) -> DataFrame:
+    """Fourier-term regression forecasts with autoregressive errors for each market series."""
+    from casaflow import DEFAULT_AS_OF
+
+    return forecast_panel(_market_series(spark, root, as_of or DEFAULT_AS_OF), SERIES_KEYS, ("harmonic",))
+
+
+def forecast_trend_season(spark, root: str, as_of=None) -> DataFrame:
+    """Piecewise-linear trend plus month-effect forecasts for each market series."""
+    from casaflow import DEFAULT_AS_OF
+
+    return forecast_panel(_market_series(spark, root, as_of or DEFAULT_AS_OF), SERIES_KEYS, ("trend_season",))
+
+
+def forecast_multiscale(spark, root: str, as_of=None) -> DataFrame:
+    """Forecasts combined over several temporal aggregation levels for each market series."""
+    from casaflow import DEFAULT_AS_OF
+
+    return forecast_panel(_market_series(spark, root, as_of or DEFAULT_AS_OF), SERIES_KEYS, ("multiscale",))
+
+
+def forecast_random_features(spark, root: str, as_of=None) -> DataFrame:
+    """Random-feature regression forecasts on lagged values for each market series."""
+    from casaflow import DEFAULT_AS_OF
+
+    return forecast_panel(_market_series(spark, root, as_of or DEFAULT_AS_OF), SERIES_KEYS, ("random_features",))
+
+
 def forecast_hybrid(spark, root: str, as_of=None) -> DataFrame:
     """The production forecast of each market series: ARIMA, ETS, decomposition, Theta and their hybrid."""
     from casaflow import DEFAULT_AS_OF

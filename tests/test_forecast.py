@@ -16,7 +16,8 @@ def _planted(n=48, h=12, growth=0.01, amp=0.1, noise=0.0, seed=0):
     return np.exp(logy[:n]), np.exp(logy[n:])
 
 
-@pytest.mark.parametrize("model", ["holt_winters", "ets", "stl", "theta", "arima"])
+@pytest.mark.parametrize("model", ["holt_winters", "ets", "stl", "theta", "arima", "harmonic", "trend_season",
+                                   "multiscale", "random_features"])
 def test_models_follow_trend_and_season(model):
     y, future = _planted()
     point, se = fc.MODELS[model](np.log(y), 12)
