@@ -391,9 +391,10 @@ def _month_ends_after(last: pd.Timestamp, h: int) -> list:
     return [(start + pd.offsets.MonthEnd(i)).date() for i in range(1, h + 1)]
 
 
-def _fit_group(keys: list[str], models: tuple[str, ...], h: int, log: bool, hybrid: bool):
+def _fit_group(keys: list[str], models: tuple[str, ...] | None, h: int, log: bool, hybrid: bool):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("report_date")
+        chosen = models if models is not None else (str(pdf["model"].iloc[0]),)
         y = pdf["value"].to_numpy(dtype=float)
         key_vals = {k: pdf[k].iloc[0] for k in keys}
         if len(y) < 4 or not np.all(np.isfinite(y)) or (log and np.any(y <= 0)):
@@ -401,7 +402,7 @@ def _fit_group(keys: list[str], models: tuple[str, ...], h: int, log: bool, hybr
         z = np.log(y) if log else y
         dates = _month_ends_after(pd.Timestamp(pdf["report_date"].iloc[-1]), h)
         out = {}
-        for name in models:
+        for name in chosen:
             if name == "theta" and hybrid and np.any(y == 0):
                 continue
             try:
@@ -443,6 +444,13 @@ def forecast_panel(series: DataFrame, keys: list[str], models: tuple[str, ...],
     return rows.groupBy(*keys).applyInPandas(_fit_group(keys, models, h, log, hybrid), schema)
 
 
+def forecast_chosen(series: DataFrame, keys: list[str], h: int = 12, log: bool = True) -> DataFrame:
+    """Forecasts of every series with the model named in its ``model`` column."""
+    types = {f.name: f.dataType for f in series.schema.fields}
+    rows = series.select(*keys, "model", "report_date", F.col("value").cast("double").alias("value"))
+    return rows.groupBy(*keys).applyInPandas(_fit_group(keys, None, h, log, False), forecast_schema(keys, types))
+
+
 def forecast_hybrid_panel(series: DataFrame, keys: list[str], h: int = 12, log: bool = True) -> DataFrame:
     """The production forecast: members ARIMA, ETS, decomposition and Theta, and their hybrid."""
     return forecast_panel(series, keys, HYBRID_MEMBERS, h, log, hybrid=True)
