@@ -327,3 +327,38 @@ u AS (SELECT * FROM parsed UNPIVOT INCLUDE NULLS (value FOR series IN ({", ".joi
 n AS (SELECT *, row_number() OVER (PARTITION BY series ORDER BY month_code) AS k FROM u)
 SELECT series, report_date, value, CASE WHEN k <= 48 THEN 'train' ELSE 'test' END AS split FROM n WHERE k <= 60
 """
+
+
+def national_indicator_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the national series tables, one per source, and returns them stacked as long rows.
+
+    Monthly tables: the sentiment sheet series, the sentiment readings, the
+    survey answer shares and the inventory ratios; quarterly: the forecast
+    report indicators. Each is written to a fresh run folder under ``out``
+    (default: the shared checkpoint folder) and read back.
+    """
+    from casaflow.plans.refresh import _run_id
+    from casaflow.session import checkpoint_dir
+
+    run = f"{out or checkpoint_dir(spark)}/national_indicators/run_id={_run_id()}"
+    sheet = sentiment_sheet_series(spark, root)
+    readings = sentiment_monthly_series(spark, root).select(F.lit("sentiment").alias("series"), "report_date", "value")
+    shares = survey_answer_shares(spark, root).select(
+        F.concat(F.lit("survey q"), F.col("question_no").cast("string"), F.lit(" share_1")).alias("series"),
+        "report_date", F.col("share_1").alias("value"),
+    )
+    ratios = national_inventory_ratios(spark, root)
+    ratio_long = ratios.unpivot("report_date", [c for c in ratios.columns if c != "report_date"], "series", "value")
+    quarterly = quarterly_indicators(spark, root).select(
+        F.concat(F.col("name"), F.lit(" "), F.col("report_year").cast("string")).alias("series"),
+        F.col("quarter_end").alias("report_date"), "value",
+    )
+    tables = {"sentiment_sheet": sheet, "sentiment_readings": readings, "survey_shares": shares,
+              "inventory_ratios": ratio_long, "quarterly_indicators": quarterly}
+    stacked = None
+    for name, df in tables.items():
+        path = f"{run}/{name}"
+        df.write.parquet(path)
+        back = spark.read.parquet(path).select(F.lit(name).alias("source"), "series", "report_date", "value")
+        stacked = back if stacked is None else stacked.unionByName(back)
+    return stacked
