@@ -46,14 +46,19 @@ def crosswalk(raw: DataFrame, states: DataFrame) -> DataFrame:
 def build_metro_crosswalk(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The clean crosswalk, written as a lookup table.
 
-    When ``out`` is given the table is written there (replacing it) and the
-    written copy is returned, so later jobs read a stored lookup.
+    When ``out`` is given the table is written to a new run folder under it
+    (earlier runs are left in place) and the written copy is returned, so
+    later jobs read a stored lookup. The crosswalk is a few hundred rows,
+    hence one file.
     """
     df = crosswalk(read_table(spark, root, "metro_counties"), read_table(spark, root, "state_names"))
     if out is None:
         return df
-    df.coalesce(1).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    from casaflow.plans.refresh import _run_id
+
+    path = f"{out}/run_id={_run_id()}"
+    df.coalesce(1).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 BUILD_METRO_CROSSWALK_SQL = """
