@@ -128,7 +128,7 @@ def clean_feed_a(raw: DataFrame, states: DataFrame, as_of: date = DEFAULT_AS_OF,
         F.coalesce("longitude", "fallback_longitude").alias("longitude"),
         "prior_sale_price", "prior_sale_ts",
     )
-    return split_shared_ids(stage), quarantine
+    return split_shared_ids(_checkpointed(stage)), quarantine
 
 
 def split_shared_ids(stage: DataFrame) -> DataFrame:
@@ -305,12 +305,20 @@ def repair_history(events: DataFrame, rules: FeedRules, as_of: date = DEFAULT_AS
     ev = h.collapse_delistings(ev)
     if rules.backdate_late_delisting:
         ev = _backdate(ev)
+    # The repaired events feed both the episode spans and the relabelling: store them once.
+    ev = _checkpointed(ev)
     episodes = listing_episodes(ev, rules.grace_months)
     ev = h.truncate_after_sale(apply_episodes(ev, episodes))
     ev = h.collapse_delistings(h.truncate_after_sale(resolve_days(ev)))
     return ev, (apply_episodes(attributes, episodes) if attributes is not None else None)
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint in the shared checkpoint folder (cuts lineage; survives lost executors)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def resolve_days(events: DataFrame) -> DataFrame:
     """One row per listing, day and kept status with the lower median price (sale = pending > active > delisted)."""
     return h.resolve_day(events.select(*EVENT_KEY, "price"))
