@@ -37,15 +37,32 @@ def feed_a_events(raw: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 96,
     df = scan_feed(raw, "event_ts", as_of, months).where(~F.col("deleted"))
     if columns is not None:
         keep = list(dict.fromkeys([*LISTING, "event_ts", "status", *columns]))
-        df = df.select(*keep)
+        df = df.select(*keep).distinct()
+    else:
+        df = distinct_rows(df)
     return (
-        df.distinct()
+        df
         .withColumn("event_date", F.to_date("event_ts"))
         .withColumn("raw_status", F.col("status"))
         .withColumn("status", map_status_a(F.col("status")))
     )
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Exact repeats counted once, de-duplicated on a 96-bit fingerprint of the whole row.
+
+    The fingerprint (xxhash64 and murmur3 over every column) is computed at
+    the scan; only it and the columns a query goes on to use cross the
+    shuffle, instead of every raw column as with ``distinct()``.
+    """
+    cols = [F.col(c) for c in df.columns]
+    return (
+        df.withColumn("_fp64", F.xxhash64(*cols)).withColumn("_fp32", F.hash(*cols))
+        .dropDuplicates(["_fp64", "_fp32"])
+        .drop("_fp64", "_fp32")
+    )
+
+
 def event_keys(events: DataFrame) -> DataFrame:
     """Distinct ``(property_id, list_id, event_date, status)`` events."""
     return events.select(*EVENT_KEY).distinct()
