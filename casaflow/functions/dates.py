@@ -53,3 +53,23 @@ def panel_months(as_of: date, months: int = 96) -> tuple[date, date]:
     if last_day_of(as_of) < as_of:
         end = last_day_of(as_of)
     return start, end
+
+
+def month_spine(spark, as_of: date, years: int = 8):
+    """Month ends from January of ``year(as_of) - years`` up to the last month end before ``as_of``."""
+    from pyspark.sql import functions as G
+
+    first = date(as_of.year - years, 1, 1)
+    last = date(as_of.year, as_of.month, 1) - timedelta(days=1)
+    n = month_index_of(last) - month_index_of(first)
+    return spark.range(1).select(
+        G.explode(G.sequence(G.lit(0), G.lit(n))).alias("k")
+    ).select(G.last_day(G.add_months(G.lit(first), G.col("k"))).alias("report_date"))
+
+
+def reporting_calendar(as_of: date, delay_days: int = 16) -> dict[str, date]:
+    """The snapshot month (last settled month end), its mid-month label and the panel bounds."""
+    snap = last_settled_month_end(as_of, delay_days)
+    start, end = panel_months(as_of)
+    return {"snapshot_month_end": snap, "snapshot_mid_month": snap.replace(day=15), "panel_start": start,
+            "panel_end": end}

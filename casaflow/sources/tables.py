@@ -51,3 +51,35 @@ SCAN_FEED_WINDOW_SQL = """
 SELECT * FROM status_events
 WHERE CAST(event_ts AS DATE) BETWEEN DATE '2017-08-01' AND DATE '2025-08-20'
 """
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Delimited text with a header, typed by ``schema``; empty fields are NULL and malformed values too."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("emptyValue", None)
+        .option("nullValue", "")
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+
+
+def save_table(df: DataFrame, path: str, mode: str = "replace", partition_by: list[str] | None = None) -> str:
+    """Stores a query result under ``path`` and returns the folder written.
+
+    ``replace`` writes a new version folder (``path/run_id=...``); readers take
+    the newest version, and nothing already stored is deleted. ``append``
+    adds the rows to ``path`` itself.
+    """
+    import uuid
+
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    if mode == "append":
+        writer.mode("append").parquet(path)
+        return path
+    if mode != "replace":
+        raise ValueError(f"unknown mode {mode!r}")
+    target = f"{path}/run_id={datetime.now().strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    writer.mode("errorifexists").parquet(target)
+    return target

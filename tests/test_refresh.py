@@ -129,3 +129,17 @@ def test_metric_panel_counts_each_level_once(spark):
     assert abs(mar.mean_sale_to_ask - 500000 / 480000) < 1e-12
     feb = got[("market_segment", "sfr_3_br", date(2025, 2, 28))]
     assert (feb.pendings, feb.median_dom, feb.active) == (1, 38, 1)
+
+
+def test_panel_does_not_depend_on_partition_count(spark, odd_root):
+    from casaflow.operators.panel import market_month_summary
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = sorted(tuple(r) for r in market_month_summary(spark, odd_root).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(tuple(r) for r in market_month_summary(spark, odd_root).repartition(7).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many and len(few) > 0
