@@ -624,18 +624,23 @@ def split_properties(rows: DataFrame) -> DataFrame:
     distinct units, else three or more distinct areas, else three or more
     distinct prior (price, date) sales. The new id suffixes the split value.
     """
-    w = Window.partitionBy("property_id")
     sale_pair = F.when(
         F.col("prior_sale_price").isNotNull() & F.col("prior_sale_ts").isNotNull(),
         F.concat_ws("_", F.col("prior_sale_price").cast("string"), F.to_date("prior_sale_ts").cast("string")),
     )
-    keyed = rows.select("property_id", "unit", "sqft", "prior_sale_price", "prior_sale_ts").distinct()
-    counted = (
-        keyed.withColumn("_pair", sale_pair)
-        .withColumn("_nu", F.size(F.collect_set("unit").over(w)))
-        .withColumn("_ns", F.size(F.collect_set("sqft").over(w)))
-        .withColumn("_np", F.size(F.collect_set("_pair").over(w)))
+    keyed = rows.select("property_id", "unit", "sqft", "prior_sale_price", "prior_sale_ts").distinct().withColumn(
+        "_pair", sale_pair
     )
+    # Distinct counts per property in two aggregation steps (values, then properties), so a
+    # property with very many rows is combined map-side instead of gathered into one set.
+    counts = None
+    for col, name in (("unit", "_nu"), ("sqft", "_ns"), ("_pair", "_np")):
+        c = (
+            keyed.where(F.col(col).isNotNull()).select("property_id", col).distinct()
+            .groupBy("property_id").agg(F.count(F.lit(1)).alias(name))
+        )
+        counts = c if counts is None else counts.join(c, "property_id", "full")
+    counted = keyed.join(counts, "property_id", "left").fillna(0, ["_nu", "_ns", "_np"])
     split_by = (
         F.when((F.col("_nu") >= 2) & F.col("unit").isNotNull(), F.lit("unit"))
         .when((F.col("_ns") >= 3) & F.col("sqft").isNotNull(), F.lit("sqft"))

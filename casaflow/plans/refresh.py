@@ -8,8 +8,8 @@ the fact partitioned by status. A row-count audit gates the run: stage
 tables of the run are dropped only when it passes.
 
 Scale notes. Every repair rule is a window partitioned by listing or by
-property, so after the first shuffle on ``property_id`` the chain runs on one
-partitioning. Lookups that are broadcast are fixed-size reference tables
+property; repeated rows collapse map-side before any shuffle, and no step
+gathers a property's rows into one set. Lookups that are broadcast are fixed-size reference tables
 (51 states, a few hundred counties). Feed A's intervals are written before
 feed B's repair reads them, which cuts the plan in two.
 """
@@ -294,8 +294,7 @@ def repair_history(events: DataFrame, rules: FeedRules, as_of: date = DEFAULT_AS
     ``attributes`` rows (dated, per listing) are relabelled with the same
     episodes and returned alongside, so attributes follow merged listings.
     """
-    ev = events.repartition("property_id")
-    ev = h.truncate_after_sale(ev)
+    ev = h.truncate_after_sale(events)
     if rules.drop_sale_day_delistings:
         ev = h.drop_sale_day_delistings(ev)
     ev = h.trim_before_active(ev)
