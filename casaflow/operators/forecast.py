@@ -352,6 +352,18 @@ def random_features_model(y: np.ndarray, h: int, lags: int = 12, hidden: int = 2
     return np.array(preds) * sd + mu, sigma * sd * np.sqrt(steps)
 
 
+def arima_regression_model(y: np.ndarray, h: int) -> tuple[np.ndarray, np.ndarray]:
+    """Linear trend and month effects with ARIMA(p, d, 0) errors chosen as in ``arima_model``."""
+    n = len(y)
+    t = np.arange(n + h, dtype=float)
+    month = np.arange(n + h) % SEASON
+    x = np.column_stack([np.ones(n + h), t] + [(month == m).astype(float) for m in range(1, SEASON)])
+    coef, _ = _ols(x[:n], y, ridge=1e-8)
+    resid = y - x[:n] @ coef
+    err, se = arima_model(resid, h)
+    return x[n:] @ coef + err, se
+
+
 MODELS: dict[str, Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]] = {
     "ses": ets_model("ses"),
     "holt": ets_model("holt"),
@@ -361,6 +373,7 @@ MODELS: dict[str, Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]] =
     "theta": theta_model,
     "stl": decomposed_model,
     "arima": arima_model,
+    "arima_regression": arima_regression_model,
     "harmonic": harmonic_model,
     "trend_season": trend_season_model,
     "multiscale": multiscale_model,
@@ -510,10 +523,11 @@ def forecast_theta(spark, root: str, as_of=None) -> DataFrame:
 
 
 def forecast_arima(spark, root: str, as_of=None) -> DataFrame:
-    """ARIMA forecasts of each market series with an automatically chosen order."""
+    """ARIMA forecasts of each market series (automatic order), plain and with trend and month terms."""
     from casaflow import DEFAULT_AS_OF
 
-    return forecast_panel(_market_series(spark, root, as_of or DEFAULT_AS_OF), SERIES_KEYS, ("arima",))
+    return forecast_panel(_market_series(spark, root, as_of or DEFAULT_AS_OF), SERIES_KEYS,
+                          ("arima", "arima_regression"))
 
 
 def forecast_decomposed(spark, root: str, as_of=None) -> DataFrame:

@@ -87,3 +87,28 @@ def trailing_mean(value: str, keys: list[str], order: str, k: int) -> Column:
     """Mean of the current and ``k - 1`` previous rows; NULL until ``k`` non-null values exist."""
     w = _w(keys, order).rowsBetween(1 - k, 0)
     return F.when(F.count(value).over(w) == k, F.avg(value).over(w))
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], ties: str = "min", name: str = "rank"
+                ) -> DataFrame:
+    """Adds a rank within each key group: ``min`` (SQL rank), ``row`` (row number) or ``average`` of ties."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    if ties == "row":
+        return df.withColumn(name, F.row_number().over(w))
+    r = F.rank().over(w)
+    if ties == "min":
+        return df.withColumn(name, r)
+    if ties != "average":
+        raise ValueError(f"unknown ties rule {ties!r}")
+    same = Window.partitionBy(*keys, *order)
+    return df.withColumn(name, r + (F.count(F.lit(1)).over(same) - 1) / 2.0)
+
+
+def restrict_to(df: DataFrame, keys: DataFrame, on: list[str], small: bool = True) -> DataFrame:
+    """Rows of ``df`` whose ``on`` values appear in ``keys`` (a semi-join).
+
+    ``small`` broadcasts the distinct keys; pass it only for key sets with a
+    known bound (selected markets or series), else the join shuffles.
+    """
+    k = keys.select(*on).distinct()
+    return df.join(F.broadcast(k) if small else k, on, "left_semi")

@@ -83,3 +83,10 @@ def save_table(df: DataFrame, path: str, mode: str = "replace", partition_by: li
     target = f"{path}/run_id={datetime.now().strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
     writer.mode("errorifexists").parquet(target)
     return target
+
+
+def export_csv(df: DataFrame, folder: str, name: str, stamp: str | None = None) -> str:
+    """Writes a headed CSV export into a new folder ``folder/name[_stamp]`` and returns its path."""
+    path = f"{folder}/{name}_{stamp}" if stamp else f"{folder}/{name}"
+    df.write.mode("errorifexists").option("header", True).csv(path)
+    return path

@@ -17,7 +17,7 @@ def _planted(n=48, h=12, growth=0.01, amp=0.1, noise=0.0, seed=0):
 
 
 @pytest.mark.parametrize("model", ["holt_winters", "ets", "stl", "theta", "arima", "harmonic", "trend_season",
-                                   "multiscale", "random_features"])
+                                   "multiscale", "random_features", "arima_regression"])
 def test_models_follow_trend_and_season(model):
     y, future = _planted()
     point, se = fc.MODELS[model](np.log(y), 12)

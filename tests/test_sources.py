@@ -32,3 +32,15 @@ def test_month_spine_and_calendar(spark):
     cal = reporting_calendar(date(2025, 8, 20))
     assert cal["snapshot_month_end"] == date(2025, 7, 31) and cal["snapshot_mid_month"] == date(2025, 7, 15)
     assert reporting_calendar(date(2025, 8, 10))["snapshot_month_end"] == date(2025, 6, 30)
+
+
+def test_rank_within_average_ties_and_restrict(spark):
+    from pyspark.sql import functions as F
+
+    from casaflow.operators.transforms import rank_within, restrict_to
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", 3.0), ("b", 5.0)], "k string, v double")
+    got = sorted((r.k, r.v, r.rank) for r in rank_within(df, ["k"], [F.col("v")], "average").collect())
+    assert got == [("a", 1.0, 1.0), ("a", 2.0, 2.5), ("a", 2.0, 2.5), ("a", 3.0, 4.0), ("b", 5.0, 1.0)]
+    kept = restrict_to(df, spark.createDataFrame([("b",)], "k string"), ["k"]).collect()
+    assert [r.k for r in kept] == ["b"]
