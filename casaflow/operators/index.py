@@ -332,7 +332,8 @@ def _prefixed(models: DataFrame, prefix: str) -> DataFrame:
     return models.select(*[F.col(c).alias(prefix + c) for c in models.columns])
 
 
-def score_index(factors: DataFrame, stats: DataFrame, models: DataFrame, market_level: bool = True) -> DataFrame:
+def score_index(factors: DataFrame, stats: DataFrame, models: DataFrame, market_level: bool = True,
+                keys: list[str] | None = None) -> DataFrame:
     """Index score per market month with the market's own mean and std.
 
     The pooled and the market's weights each give a score, rounded to two
@@ -352,7 +353,8 @@ def score_index(factors: DataFrame, stats: DataFrame, models: DataFrame, market_
         .withColumn("index", _clamp(F.bround((F.col("pooled_score") + F.col("regional_score")) / 2), 5.0))
     )
     comps = [(F.col(f"r_w_{f}") * F.col(f"z_{f}")).alias(f"component_{f}") for f in FACTORS] if market_level else []
-    return scored.select("cbsa_code", "report_date", "pooled_score", "regional_score", "index", *comps)
+    keys = keys or ["cbsa_code", "report_date"]
+    return scored.select(*keys, "pooled_score", "regional_score", "index", *comps)
 
 
 def score_history(rows: DataFrame, stats: DataFrame, models: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from casaflow.plans import market_forecasts as mf
 def _series(spark, rows):
     return spark.createDataFrame(
         rows, "cbsa_code int, metric string, report_date date, value double, pred_lo double, pred_hi double, kind string"
-    )
+    ).select("cbsa_code", F.lit("market").alias("region_type"), F.lit("all").alias("region"), "metric",
+             "report_date", "value", "pred_lo", "pred_hi", "kind")
 
 
 def test_bands_are_clipped_for_price_and_dom_only(spark):
