@@ -23,6 +23,7 @@ from casaflow.functions.aggregates import lower_median
 from casaflow.functions.dates import month_index, month_index_of, panel_months
 from casaflow.operators.panel import inventory_counts, segment_of, with_trailing_mean_supply
 from casaflow.session import checkpoint_dir
+from casaflow.sources.tables import read_stored
 
 KEYS = ["cbsa_code", "region_type", "region"]
 LISTING = ["feed", "property_id", "list_id"]
@@ -166,6 +167,6 @@ def market_metric_panel(spark: SparkSession, root: str, as_of: date = DEFAULT_AS
     run = f"{out or checkpoint_dir(spark)}/market_panel/run_id={_run_id()}"
     fact = listing_intervals(spark, root, f"{run}/stage", as_of)
     fact.write.partitionBy("status").parquet(f"{run}/intervals")
-    panel = metric_panel(spark.read.parquet(f"{run}/intervals"), as_of)
+    panel = metric_panel(read_stored(spark, fact, f"{run}/intervals"), as_of)
     panel.write.partitionBy("region_type").parquet(f"{run}/panel")
-    return spark.read.parquet(f"{run}/panel")
+    return read_stored(spark, panel, f"{run}/panel")

@@ -482,7 +482,7 @@ def refresh(spark: SparkSession, root: str, out: str, as_of: date = DEFAULT_AS_O
     obs = Observation("fact_rows")
     path = f"{out}/intervals/run_id={run_id}"
     fact.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy("status").mode("errorifexists").parquet(path)
-    rows = int(obs.get["rows"])
+    rows = int(obs.get["rows"] or 0)
     passed = audit_count(rows, min_rows)
     log = spark.createDataFrame(
         [(run_id, path, rows, passed, as_of)], "run_id string, path string, row_count long, passed boolean, as_of date"
@@ -490,11 +490,11 @@ def refresh(spark: SparkSession, root: str, out: str, as_of: date = DEFAULT_AS_O
     log.write.mode("append").parquet(f"{out}/refresh_log")
     if passed:
         _delete_own(spark, stage_dir)
-    return {"run_id": run_id, "path": path, "row_count": rows, "passed": passed}
+    return {"run_id": run_id, "path": path, "row_count": rows, "passed": passed, "schema": fact.schema}
 
 
 def latest_intervals(spark: SparkSession, out: str) -> DataFrame:
-    """The fact written by the latest passed refresh under ``out``."""
+    """The fact written by the latest passed refresh under ``out`` (a passed refresh holds rows)."""
     log = spark.read.parquet(f"{out}/refresh_log").where("passed").orderBy(F.col("run_id").desc()).limit(1).collect()
     if not log:
         raise ValueError(f"no passed refresh under {out}")
@@ -510,7 +510,7 @@ def refresh_listing_intervals(spark: SparkSession, root: str, as_of: date = DEFA
     """
     base = out or f"{checkpoint_dir(spark)}/listing_refresh"
     result = refresh(spark, root, base, as_of, min_rows)
-    return spark.read.parquet(result["path"])
+    return spark.read.schema(result["schema"]).parquet(result["path"])
 
 
 def to_status_intervals(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -23,7 +23,7 @@ from casaflow.operators import reports as rp
 from casaflow.operators.events import feed_a_events
 from casaflow.operators.panel import area_sales, inventory_profile, zip_of_listing
 from casaflow.session import checkpoint_dir
-from casaflow.sources.tables import read_table
+from casaflow.sources.tables import read_stored, read_table
 
 KEYS = ["zip", "metric"]
 SMOOTHED = ("median_price", "median_days_listed")
@@ -213,4 +213,4 @@ def forecast_zip_series(spark: SparkSession, root: str, as_of: date = DEFAULT_AS
     )
     path = f"{out or checkpoint_dir(spark)}/zip_reports/run_id={_run_id()}"
     table.write.partitionBy("cbsa_code").parquet(path)
-    return spark.read.parquet(path)
+    return read_stored(spark, table, path)

@@ -53,6 +53,15 @@ WHERE CAST(event_ts AS DATE) BETWEEN DATE '2017-08-01' AND DATE '2025-08-20'
 """
 
 
+def read_stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Reads back a table just written from ``df``, with ``df``'s schema.
+
+    A partitioned write of an empty result leaves no data files to infer a
+    schema from; the written schema keeps such a table readable (and empty).
+    """
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Delimited text with a header, typed by ``schema``; empty fields are NULL and malformed values too."""
     return (
