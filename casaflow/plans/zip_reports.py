@@ -21,21 +21,38 @@ from casaflow.functions.dates import add_months_py, month_index, month_index_of,
 from casaflow.operators import forecast as fc
 from casaflow.operators import reports as rp
 from casaflow.operators.events import feed_a_events
-from casaflow.operators.panel import area_sales, inventory_profile, zip_of_listing
+from casaflow.operators.panel import (
+    area_sales, inventory_profile, listing_sales, with_listing_geo, zip_of_listing,
+)
 from casaflow.session import checkpoint_dir
 from casaflow.sources.tables import read_stored, read_table
 
 KEYS = ["zip", "metric"]
-SMOOTHED = ("median_price", "median_days_listed")
+SMOOTHED = ("median_price", "median_days_listed", "sale_to_ask")
 RAW = ("sales", "active")
-SNAPSHOT_METRICS = ("price_yoy", "median_days_listed", "months_supply")
+SNAPSHOT_METRICS = ("index", "price_yoy", "median_days_listed", "months_supply")
+
+
+def zip_sale_to_ask(events: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Per ZIP and month: mean sale-to-ask ratio of sold listings (ratios kept in 0.5..2)."""
+    start, end = panel_months(as_of)
+    e = with_listing_geo(events, zip=zip_of_listing()).where(F.col("zip").isNotNull())
+    s = listing_sales(e, ["zip"], with_ask=True).where(F.col("sale_date").between(F.lit(start), F.lit(end)))
+    ratio = F.try_divide(F.col("sale_price").cast("double"), F.col("ask_price").cast("double"))
+    return s.withColumn("_r", F.when(ratio.between(0.5, 2.0), ratio)).groupBy(
+        "zip", F.last_day("sale_date").alias("report_date")
+    ).agg(F.avg("_r").alias("sale_to_ask"))
 
 
 def zip_panel(events: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Per ZIP and month: sales, median sale price, active listings and median days listed."""
+    """Per ZIP and month: sales, median sale price, active listings, median days listed and sale-to-ask."""
     sales = area_sales(events, "zip", zip_of_listing(), 1, as_of)
     inv = inventory_profile(events, as_of).select("zip", "report_date", "active", "median_days_listed")
-    return sales.join(inv, ["zip", "report_date"], "full").fillna(0, ["sales", "active"])
+    return (
+        sales.join(inv, ["zip", "report_date"], "full")
+        .join(zip_sale_to_ask(events, as_of), ["zip", "report_date"], "left")
+        .fillna(0, ["sales", "active"])
+    )
 
 
 def smoothed_series(panel: DataFrame, as_of: date, months: int = 48) -> DataFrame:
@@ -98,6 +115,20 @@ def with_derived(series: DataFrame) -> DataFrame:
                                              none.alias("pred_hi"), "kind"))
 
 
+def zip_index(series: DataFrame, zip_market: DataFrame, stats: DataFrame, models: DataFrame) -> DataFrame:
+    """Index scores of ZIP months with their market's statistics and weights (no factor components)."""
+    from casaflow.operators import index as ix
+
+    names = {"median_days_listed": "dom", "months_supply": "supply", "sale_to_ask": "ratio", "price_yoy": "yoy"}
+    wide = series.where(F.col("metric").isin(*names)).groupBy("zip", "report_date", "kind").agg(
+        *[F.max(F.when(F.col("metric") == k, F.col("value"))).alias(v) for k, v in names.items()]
+    ).join(zip_market.select(F.col("zip5").alias("zip"), "cbsa_code"), "zip")
+    scored = ix.score_index(wide, stats, models, market_level=False, keys=["zip", "report_date", "kind"])
+    none = F.lit(None).cast("double")
+    return scored.select("zip", F.lit("index").alias("metric"), "report_date", F.col("index").cast("double").alias("value"),
+                         none.alias("pred_lo"), none.alias("pred_hi"), "kind")
+
+
 def snapshots(series: DataFrame, last_actual: date) -> DataFrame:
     """Per ZIP and metric: values a year ago, now and a year ahead, each with its change on the year before."""
     ago, ahead = _month_end(add_months_py(last_actual.replace(day=1), -12)), _month_end(
@@ -130,7 +161,9 @@ def heat(snap: DataFrame, zip_market: DataFrame) -> DataFrame:
         *[F.max(F.when(F.col("metric") == m, F.col("current_value"))).alias(name)
           for m, name in (("price_yoy", "price_yoy"), ("median_days_listed", "median_dom"),
                           ("months_supply", "months_supply"))]
-    ).withColumn("index", F.lit(None).cast("double"))
+    ).join(
+        snap.where(F.col("metric") == "index").select("zip", F.col("current_value").alias("index")), "zip", "left"
+    )
     with_market = current.join(zip_market.select(F.col("zip5").alias("zip"), "cbsa_code"), "zip")
     return rp.heat_scores(with_market)
 
@@ -142,6 +175,8 @@ def labels(snap: DataFrame) -> DataFrame:
         return (
             F.when(F.col("metric") == "price_yoy", F.concat_ws(" ", rp.signed_text(v * 100, 0),
                                                               F.concat(F.lit("("), rp.signed_text(c * 100, 1, " pts"), F.lit(")"))))
+            .when(F.col("metric") == "index", F.concat_ws(" ", rp.index_label(v),
+                                                          F.concat(F.lit("("), rp.signed_text(c, 0, " YoY"), F.lit(")"))))
             .when(F.col("metric") == "median_days_listed", F.concat_ws(" ", F.format_number(v, 0),
                                                                        F.concat(F.lit("("), rp.signed_text(c, 0, " Days YoY"), F.lit(")"))))
             .otherwise(F.concat_ws(" ", F.format_number(v, 1),
@@ -159,9 +194,13 @@ def _tables(spark: SparkSession, root: str, as_of: date, zips: DataFrame | None
     if zips is not None:
         panel = panel.join(zips, "zip", "left_semi")
     series = _stored(with_derived(small_area_forecasts(panel, as_of)))
+    zm = rp.zip_markets(read_table(spark, root, "status_events").select("zip", "cbsa_id"))
+    from casaflow.operators import index as ix
+
+    trained = ix.train_index(ix.training_rows(ix._factors(spark, root, as_of)))
+    series = series.unionByName(zip_index(series, zm, trained["stats"], trained["models"]))
     _, last_actual = panel_months(as_of)
     snap = snapshots(series, last_actual)
-    zm = rp.zip_markets(read_table(spark, root, "status_events").select("zip", "cbsa_id"))
     return {"series": series, "snapshots": snap, "heat": heat(snap, zm), "labels": labels(snap), "zip_market": zm}
 
 
