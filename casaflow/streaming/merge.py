@@ -9,10 +9,12 @@ lowest), then the later ``event_ts``. The winner is one ``max`` over a
 struct, so the merge is a single hash aggregation with map-side partial
 aggregation, not a sort per key.
 
-Each merged batch is written as a new version folder and recorded in a
-merge log only after the write completes. A rerun after a stop reads the
-log, skips merged batches and continues from the last recorded version, so
-the result is the same as one uninterrupted run; nothing is deleted.
+The table is partitioned by event month, and a batch rewrites only the
+months it touches into a new version folder; a manifest maps every month to
+its current folder. Each manifest is recorded in a merge log only after the
+write completes. A rerun after a stop reads the log, skips merged batches
+and continues from the last recorded manifest, so the result is the same as
+one uninterrupted run; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -62,34 +64,61 @@ def batch_of(received: str, months: int) -> F.Column:
     return F.floor((F.year(c) * 12 + F.month(c) - 1) / months).cast("long")
 
 
+STORED_SCHEMA = ("list_id string, property_id string, event_date date, status string, price int, "
+                 "received_ts timestamp_ntz, deleted boolean, event_ts timestamp_ntz")
+
+
+def _read_partitions(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    if not paths:
+        return None
+    return spark.read.schema(STORED_SCHEMA).parquet(*paths)
+
+
 def incremental_merge(spark: SparkSession, raw: DataFrame, out: str, batch_months: int = 12) -> DataFrame:
     """Merges ``raw`` feed A rows batch by batch (by arrival period) into the table under ``out``.
 
-    Returns the live rows of the final stored version.
+    The stored table is partitioned by event month. A batch rewrites only the
+    months its rows fall in: their stored rows and the batch rows go through
+    ``winners``, are written to the batch's version folder, and the version's
+    manifest (event month -> folder) replaces those months' entries of the
+    previous manifest. The merge log records each manifest after it is
+    written. Returns the live rows of the final version.
     """
-    rows = keyed_rows(raw).withColumn("_batch", batch_of("received_ts", batch_months))
+    from casaflow.plans.refresh import _run_id
+
+    month = (F.year("event_date") * 100 + F.month("event_date")).cast("int")
+    rows = keyed_rows(raw).withColumn("_batch", batch_of("received_ts", batch_months)).withColumn("ym", month)
     batches = sorted(r[0] for r in rows.select("_batch").distinct().collect() if r[0] is not None)
     log_path = os.path.join(out, "merge_log")
     done: dict[int, str] = {}
     if _exists(spark, log_path):
         for r in spark.read.parquet(log_path).collect():
-            done[int(r.batch)] = r.path
-    current = None
+            done[int(r.batch)] = r.manifest
+    manifest: dict[int, str] = {}
     last_done = max(done) if done else None
     if last_done is not None:
-        current = spark.read.parquet(done[last_done])
-    from casaflow.plans.refresh import _run_id
-
+        manifest = {int(r.ym): r.path for r in spark.read.parquet(done[last_done]).collect()}
     for b in batches:
         if last_done is not None and b <= last_done:
             continue
-        merged = merge_batch(current, rows.where(F.col("_batch") == b).drop("_batch"))
-        path = os.path.join(out, "versions", f"batch={b}-{_run_id()}")
-        merged.write.mode("errorifexists").parquet(path)
-        spark.createDataFrame([(b, path)], "batch long, path string").write.mode("append").parquet(log_path)
-        current = spark.read.parquet(path)
+        batch = rows.where(F.col("_batch") == b).drop("_batch")
+        months = sorted(r[0] for r in batch.select("ym").distinct().collect())
+        stored = _read_partitions(spark, [manifest[m] for m in months if m in manifest])
+        candidates = batch.drop("ym") if stored is None else stored.unionByName(batch.drop("ym"))
+        version = os.path.join(out, "versions", f"batch={b}-{_run_id()}")
+        # Rebalance by month: about one file per small month, large months still split across tasks.
+        merged = winners(candidates).withColumn("ym", month).hint("rebalance", "ym")
+        merged.write.partitionBy("ym").mode("errorifexists").parquet(version)
+        for m in months:
+            manifest[m] = os.path.join(version, f"ym={m}")
+        manifest_path = os.path.join(version, "_manifest")
+        spark.createDataFrame(sorted(manifest.items()), "ym int, path string").write.parquet(manifest_path)
+        spark.createDataFrame([(b, manifest_path)], "batch long, manifest string").write.mode("append").parquet(
+            log_path
+        )
+    current = _read_partitions(spark, sorted(manifest.values()))
     if current is None:
-        return winners(rows.drop("_batch")).where(~F.col("deleted")).select(*OUTPUT).limit(0)
+        return winners(rows.drop("_batch", "ym")).where(~F.col("deleted")).select(*OUTPUT).limit(0)
     return current.where(~F.col("deleted")).select(*OUTPUT)
 
 
