@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.llm.text import ascii_lower, cut_lineage, read_table
+from casaflow.llm.text import ascii_lower, cut_lineage, key_bitmaps, read_table, where_in_bitmaps
 from casaflow.session import checkpoint_dir
 
 #: The directory has at most 2**12 slots; fuller buckets then simply hold longer files.
@@ -58,44 +58,21 @@ def grow_directory(keys_per_slot: dict[int, int], capacity: int = BUCKET_KEYS) -
     return [bucket for bucket, (_, width) in enumerate(sorted(bounds)) for _ in range(width)]
 
 
-def _repeated_keys(entries: DataFrame, bits: int) -> DataFrame:
-    """Bitmaps with a bit for each key that occurs more than once, at most ``bits / 8`` bytes together."""
-    slot = F.pmod("key", F.lit(bits)) + 1
-    return (
-        entries.groupBy("key").count().where("count > 1")
-        .groupBy(F.bitmap_bucket_number(slot).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bitmap"))
-    )
-
-
-def _may_repeat(texts: DataFrame, repeated: DataFrame, bits: int) -> DataFrame:
-    """Texts whose key has its bit set: every text with a copy, and few others."""
-    slot = F.pmod("key", F.lit(bits)) + 1
-    position = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("bitmap", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (
-        texts.withColumn("part", F.bitmap_bucket_number(slot))
-        .join(F.broadcast(repeated), "part")
-        .where(F.getbit(byte, (position % 8).cast("int")) == 1)
-        .drop("part", "bitmap")
-    )
-
-
 def build_index(
     docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
-    capacity: int = BUCKET_KEYS, filter_bits: int = 1 << 23,
+    capacity: int = BUCKET_KEYS,
 ) -> DataFrame:
     """Write the index of ``docs`` to ``path`` and return each row's entry: id, key, digest.
 
     The index has one row for each different text: ``bucket, key, digest, keep_id, copies``.
-    ``filter_bits / 8`` bytes (1 MB) bound what is broadcast.
     """
     texts = _entries(docs, id_col, text_col)
     entries = cut_lineage(texts.select("id", "key", F.unhex(F.sha2("body", 256)).alias("digest")))
 
     # Texts that share a key form a chain; grouping by the text itself compares their bytes.
+    repeated = key_bitmaps(entries.groupBy("key").count().where("count > 1"), "key")
     compared = (
-        _may_repeat(texts, _repeated_keys(entries, filter_bits), filter_bits)
+        where_in_bitmaps(texts, "key", repeated)
         .groupBy("key", "body").agg(F.max("id").alias("keep_id"), F.count("*").alias("copies"))
         .where("copies > 1")
         .select("key", F.unhex(F.sha2("body", 256)).alias("digest"), "keep_id", "copies")

@@ -30,3 +30,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def read_table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def key_bitmaps(keys: DataFrame, key: str, bits: int = 1 << 23) -> DataFrame:
+    """A set of 64-bit keys as bitmaps, at most ``bits / 8`` bytes together (1 MB) however many keys there are."""
+    slot = F.pmod(F.col(key), F.lit(bits)) + 1
+    return keys.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bitmap")
+    )
+
+
+def where_in_bitmaps(rows: DataFrame, key: str, bitmaps: DataFrame, bits: int = 1 << 23) -> DataFrame:
+    """Rows whose key may be in the set: all that are, and few others while the set is below ``bits / 10`` keys.
+
+    It spares other rows the shuffle of an exact join that follows. ``rows`` can't have columns ``part`` or ``bitmap``."""
+    slot = F.pmod(F.col(key), F.lit(bits)) + 1
+    position = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bitmap", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        rows.withColumn("part", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), "part")
+        .where(F.getbit(byte, (position % 8).cast("int")) == 1).drop("part", "bitmap")
+    )

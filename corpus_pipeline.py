@@ -1,0 +1,68 @@
+"""From raw documents to packed training batches, in five stages.
+
+Each stage takes the documents that its predecessor kept and returns documents again,
+the last one their places in batches. ``run`` stores every stage's result as Parquet in
+the session's shared checkpoint folder, so a lost executor repeats one stage at most.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from casaflow.llm.decontaminate import decontaminate
+from casaflow.llm.exact_dedup import drop_exact_copies
+from casaflow.llm.near_dedup import drop_near_copies
+from casaflow.llm.packing import pack_documents
+from casaflow.llm.text import read_table
+from casaflow.llm.toxicity import drop_toxic
+from casaflow.session import checkpoint_dir
+
+
+def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the toxicity model, learned from the labelled ones, lets pass."""
+    return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document for each different text."""
+    return drop_exact_copies(docs)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document for each group of texts that share 80 % of their five-word shingles."""
+    return drop_near_copies(docs)
+
+
+def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages they share with benchmark items."""
+    clean = decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The place of every sequence of every document in a batch."""
+    return pack_documents(docs)
+
+
+STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("toxicity", reject_toxic),
+    ("exact_dedup", drop_copies),
+    ("near_dedup", drop_near_duplicates),
+    ("decontamination", remove_benchmark),
+    ("packing", pack_batches),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents table."""
+    folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    return docs
