@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow.llm.text import cut_lineage, read_table
@@ -35,7 +35,10 @@ WORD_BYTES = bytes(
 )
 #: The same words in a text itself.
 WORD = re.compile("[^\\x00-/:-@\\[-`{-\\x7f]+")
-HITS = "struct<n_words:long,starts:array<int>,ends:array<int>,items:array<string>>"
+HITS = (
+    "struct<n_words:long,starts:array<int>,ends:array<int>,items:array<string>,"
+    "first_chars:array<int>,last_chars:array<int>>"
+)
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -163,7 +166,8 @@ def find_items(
     window: int = WINDOW, block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """``docs`` plus the struct ``hits``: ``n_words``, the hit runs of words as ``starts`` and ``ends``
-    (exclusive), and the ids of the ``items`` found."""
+    (exclusive), the same runs in code points as ``first_chars`` and ``last_chars`` (exclusive), and the
+    ids of the ``items`` found."""
     found = docs
     for block in _blocks(items, item_id, item_text, block_words):
         automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
@@ -186,8 +190,12 @@ def _search(automaton: Broadcast):
             spans, items = automaton.value.match(words)
             if names is not None:
                 spans, items = merge_spans([*spans, *zip(starts, ends, strict=True)]), items.union(names)
-            rows.append((len(words), [a for a, _ in spans], [b for _, b in spans], sorted(items)))
-        return pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
+            places = [m.span() for m in WORD.finditer(text)] if spans else []
+            rows.append((
+                len(words), [a for a, _ in spans], [b for _, b in spans], sorted(items),
+                [places[a][0] for a, _ in spans], [places[b - 1][1] for _, b in spans],
+            ))
+        return pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items", "first_chars", "last_chars"])
 
     return search
 
@@ -202,20 +210,13 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-    """The texts without the given runs of words."""
-    out: list[str | None] = []
-    for text, first, last in zip(texts, starts, ends, strict=True):
-        if text is None:
-            out.append(None)
-            continue
-        places = [m.span() for m in WORD.finditer(text)]
-        kept, at = [], 0
-        for start, end in zip(first, last, strict=True):
-            kept.append(text[at : places[start][0]])
-            at = places[end - 1][1]
-        out.append("".join(kept) + text[at:])
-    return pd.Series(out)
+def _without_hits(text: Column) -> Column:
+    """The text without its hit runs: what stands before each of them, then the rest."""
+    first, last = F.col("hits.first_chars"), F.col("hits.last_chars")
+    before = F.transform(
+        first, lambda start, i: F.substring(text, at := F.coalesce(F.get(last, i - 1), F.lit(0)) + 1, start + 1 - at)
+    )
+    return F.concat(F.array_join(before, ""), F.substring(text, F.element_at(last, -1) + 1, F.length(text)))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text", max_coverage: float = 0.5, **search) -> DataFrame:
@@ -223,10 +224,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text", max_cov
     more than ``max_coverage`` of its words are hit."""
     found = find_items(docs, items, text, **search)
     hit = F.aggregate("hits.ends", F.lit(0), lambda n, x: n + x) - F.aggregate("hits.starts", F.lit(0), lambda n, x: n + x)
-    cut = F.pandas_udf(_cut, "string")
-    is_hit = F.size("hits.starts") > 0
-    # Python functions run for every row, so rows without a hit pass a null instead of their text.
-    clean = F.when(is_hit, cut(F.when(is_hit, F.col(text)), "hits.starts", "hits.ends")).otherwise(F.col(text))
+    clean = F.when(F.size("hits.starts") > 0, _without_hits(F.col(text))).otherwise(F.col(text))
     return found.where(hit <= max_coverage * F.col("hits.n_words")).withColumn(text, clean).select(docs.columns)
 
 

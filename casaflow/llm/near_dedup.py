@@ -40,7 +40,7 @@ FIRST_LEVELS = 3
 MAX_LEVELS = 24
 NODE_DOCS = 1_000
 #: Shingles of all documents of a node; bounds the memory of a comparison.
-NODE_SHINGLES = 4_000_000
+NODE_SHINGLES = 1_000_000
 PIVOTS = 32
 SKETCH = "struct<n:long,set_a:long,set_b:long,nodes:array<long>,tokens:array<int>>"
 
@@ -64,7 +64,7 @@ class Shingler:
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").encode("utf-8", "surrogatepass").lower().split()
         known = self.known
-        if len(known) > 500_000:
+        if len(known) > 100_000:
             known.clear()
         for word in set(words).difference(known):
             known[word] = xxhash.xxh3_64_intdigest(word)
@@ -175,7 +175,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     common = np.zeros((len(sets), len(sets)), np.float64)
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    step = max(1, 8_000_000 // len(sets))
+    step = max(1, 4_000_000 // len(sets))
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, step):
         a, b = np.searchsorted(column, [start, start + step])
         part = np.zeros((len(sets), min(step, int(column[-1]) + 1 - start)), np.float32)

@@ -37,7 +37,7 @@ CAPITALS = string.ascii_uppercase.encode()
 PUNCTUATION = string.punctuation.encode()
 MAX_ROWS = 12_000
 #: Distinct words whose lexicon weight a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 def learn_lexicon(sample: DataFrame, size: int = 400, min_share: float = 0.005) -> dict[str, float]:
