@@ -51,11 +51,12 @@ def feed_a_events(raw: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 96,
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeats counted once, de-duplicated on a 96-bit fingerprint of the whole row.
 
-    The fingerprint (xxhash64 and murmur3 over every column) is computed at
-    the scan; only it and the columns a query goes on to use cross the
+    The fingerprint (xxhash64 and murmur3 over every column, and over which
+    columns are NULL, because hashes skip NULLs) is computed at the scan; only it and the columns a query goes on to use cross the
     shuffle, instead of every raw column as with ``distinct()``.
     """
     cols = [F.col(c) for c in df.columns]
+    cols += [c.isNull() for c in cols]
     return (
         df.withColumn("_fp64", F.xxhash64(*cols)).withColumn("_fp32", F.hash(*cols))
         .dropDuplicates(["_fp64", "_fp32"])

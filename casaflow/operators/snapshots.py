@@ -8,6 +8,7 @@ snapshot can therefore emit up to four events. Events are generated with
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,36 +97,34 @@ WHERE e.status IS NOT NULL AND e.event_date IS NOT NULL AND (f.fs IS NULL OR e.e
 
 
 def listing_date_spans(events: DataFrame, listing: list[str], keys: list[str]) -> DataFrame:
-    """First and last event day per listing, with its matching keys."""
-    return events.groupBy(*listing, *keys).agg(F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"))
+    """First and last event day per listing, once for each set of its matching keys."""
+    days = events.groupBy(*listing).agg(F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"))
+    return days.join(events.select(*listing, *keys).distinct(), listing)
 
 
-def drop_duplicates_across_feeds(b_spans: DataFrame, a_spans: DataFrame, key_sets: list[list[str]]) -> DataFrame:
-    """B listings left after removing those matched by an A listing with overlapping dates.
+def duplicated_listings(b_spans: DataFrame, a_spans: DataFrame, key_sets: list[list[str]], listing: list[str]) -> DataFrame:
+    """The ids of B listings that an A listing with overlapping dates duplicates, by any of their keys.
 
     Each key set is one matching pass (for example parcel number, shared id,
     street name and unit), always together with street number and ZIP. An A
     listing matches when it shares the keys and its first or last day lies in
-    B's span, or its span contains B's. Each pass is a ``left_anti`` join: an
-    equi-join on the keys with the date test as a residual.
+    B's span, or its span contains B's. Each pass is a semi-join: an equi-join
+    on the keys, where NULL matches nothing, with the date test as a residual.
     """
-    kept = b_spans
+    overlap = (
+        F.col("_af").between(F.col("first_date"), F.col("last_date"))
+        | F.col("_al").between(F.col("first_date"), F.col("last_date"))
+        | ((F.col("_af") <= F.col("first_date")) & (F.col("_al") >= F.col("last_date")))
+    )
+    passes = []
     for keys in key_sets:
-        a = a_spans.select(*[F.col(k).alias(f"_a_{k}") for k in keys], F.col("first_date").alias("_af"),
-                           F.col("last_date").alias("_al")).where(
-            F.expr(" AND ".join(f"_a_{k} IS NOT NULL" for k in keys))
-        )
-        cond = [kept[k] == F.col(f"_a_{k}") for k in keys]
-        overlap = (
-            F.col("_af").between(kept["first_date"], kept["last_date"])
-            | F.col("_al").between(kept["first_date"], kept["last_date"])
-            | ((F.col("_af") <= kept["first_date"]) & (F.col("_al") >= kept["last_date"]))
-        )
-        joined_cond = cond[0]
-        for c in cond[1:]:
-            joined_cond = joined_cond & c
-        kept = kept.join(a, joined_cond & overlap, "left_anti")
-    return kept
+        a = a_spans.select(*(F.col(k).alias(f"_a_{k}") for k in keys), F.col("first_date").alias("_af"),
+                           F.col("last_date").alias("_al"))
+        same = overlap
+        for key in keys:
+            same = same & (F.col(key) == F.col(f"_a_{key}"))
+        passes.append(b_spans.join(a, same, "left_semi").select(*listing))
+    return reduce(DataFrame.unionByName, passes).distinct()
 
 
 def drop_cross_feed_duplicates(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -170,5 +169,5 @@ def drop_cross_feed_duplicates(spark: SparkSession, root: str, as_of: date = DEF
         ["alt_key", "number_key", "zip_key"],
         ["street_key", "unit_key", "number_key", "zip_key"],
     ]
-    kept = drop_duplicates_across_feeds(b_spans, a_spans, passes)
-    return kept.select(*SNAPSHOT_LISTING).distinct()
+    duplicated = duplicated_listings(b_spans, a_spans, passes, SNAPSHOT_LISTING)
+    return b_spans.select(*SNAPSHOT_LISTING).distinct().join(duplicated, SNAPSHOT_LISTING, "left_anti")

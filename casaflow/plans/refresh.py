@@ -33,7 +33,7 @@ from casaflow.functions.status import (
 from casaflow.operators import history as h
 from casaflow.operators.cleaning import event_price_b, extract_unit_from_address, snapshot_list_id, usable_snapshot_address
 from casaflow.operators.events import EVENT_KEY, LISTING
-from casaflow.operators.snapshots import drop_duplicates_across_feeds
+from casaflow.operators.snapshots import duplicated_listings
 from casaflow.sources.tables import read_table, scan_feed
 from casaflow.session import checkpoint_dir
 
@@ -243,9 +243,7 @@ def drop_feed_a_duplicates(b_events: DataFrame, b_stage: DataFrame, a_stage: Dat
     a_spans = spans(a_stage, a_stage, "event_date")
     passes = [["apn", "street_number", "zip"], ["alt_id", "street_number", "zip"],
               ["street_name", "unit_key", "street_number", "zip"]]
-    kept_spans = drop_duplicates_across_feeds(b_spans, a_spans.drop(*LISTING), passes)
-    matched = b_spans.join(kept_spans, b_spans.columns, "left_anti").select(*LISTING).distinct()
-    return b_events.join(matched, LISTING, "left_anti")
+    return b_events.join(duplicated_listings(b_spans, a_spans, passes, LISTING), LISTING, "left_anti")
 
 
 # ------------------------------------------------------------------ repair

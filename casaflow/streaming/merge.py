@@ -12,9 +12,10 @@ aggregation, not a sort per key.
 The table is partitioned by event month, and a batch rewrites only the
 months it touches into a new version folder; a manifest maps every month to
 its current folder. Each manifest is recorded in a merge log only after the
-write completes. A rerun after a stop reads the log, skips merged batches
-and continues from the last recorded manifest, so the result is the same as
-one uninterrupted run; nothing is deleted.
+write completes, with the number and a fingerprint of the batch's rows. A
+rerun continues from the last recorded manifest and skips a batch only when
+its rows are those already merged; rows that came since are merged into what
+is stored, so any number of runs gives the result of one. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -52,18 +53,17 @@ def winners(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The stored table after upserting ``batch`` (both in keyed-row form)."""
-    rows = batch if stored is None else stored.unionByName(batch)
-    return winners(rows)
-
-
 def batch_of(received: str, months: int) -> F.Column:
     """Batch number of an arrival: consecutive periods of ``months`` months of ``received_ts``."""
     c = F.col(received)
     return F.floor((F.year(c) * 12 + F.month(c) - 1) / months).cast("long")
 
 
+def _month_start(months: int) -> F.Column:
+    """The start of a month counted from year 0, as a constant that the scan can compare with."""
+    return F.lit(f"{months // 12:04d}-{months % 12 + 1:02d}-01").cast("timestamp_ntz")
+
+
 STORED_SCHEMA = ("list_id string, property_id string, event_date date, status string, price int, "
                  "received_ts timestamp_ntz, deleted boolean, event_ts timestamp_ntz")
 
@@ -87,21 +87,21 @@ def incremental_merge(spark: SparkSession, raw: DataFrame, out: str, batch_month
     from casaflow.plans.refresh import _run_id
 
     month = (F.year("event_date") * 100 + F.month("event_date")).cast("int")
-    rows = keyed_rows(raw).withColumn("_batch", batch_of("received_ts", batch_months)).withColumn("ym", month)
-    batches = sorted(r[0] for r in rows.select("_batch").distinct().collect() if r[0] is not None)
+    rows = keyed_rows(raw).withColumn("ym", month)
+    columns = [F.col(c) for c in rows.columns]
+    found = rows.groupBy(batch_of("received_ts", batch_months).alias("batch")).agg(
+        F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*columns, *(c.isNull() for c in columns))).alias("fingerprint")
+    )
     log_path = os.path.join(out, "merge_log")
-    done: dict[int, str] = {}
-    if _exists(spark, log_path):
-        for r in spark.read.parquet(log_path).collect():
-            done[int(r.batch)] = r.manifest
+    log = sorted(spark.read.parquet(log_path).collect(), key=lambda r: r.step) if _exists(spark, log_path) else []
+    merged_before = {(r.batch, r.rows, r.fingerprint) for r in log}
     manifest: dict[int, str] = {}
-    last_done = max(done) if done else None
-    if last_done is not None:
-        manifest = {int(r.ym): r.path for r in spark.read.parquet(done[last_done]).collect()}
-    for b in batches:
-        if last_done is not None and b <= last_done:
-            continue
-        batch = rows.where(F.col("_batch") == b).drop("_batch")
+    if log:
+        manifest = {int(r.ym): r.path for r in spark.read.parquet(log[-1].manifest).collect()}
+    todo = sorted(tuple(r) for r in found.where("batch IS NOT NULL").collect() if tuple(r) not in merged_before)
+    for step, (b, count, fingerprint) in enumerate(todo, log[-1].step + 1 if log else 0):
+        since, until = (_month_start((b + i) * batch_months) for i in (0, 1))
+        batch = rows.where((F.col("received_ts") >= since) & (F.col("received_ts") < until))
         months = sorted(r[0] for r in batch.select("ym").distinct().collect())
         stored = _read_partitions(spark, [manifest[m] for m in months if m in manifest])
         candidates = batch.drop("ym") if stored is None else stored.unionByName(batch.drop("ym"))
@@ -113,12 +113,13 @@ def incremental_merge(spark: SparkSession, raw: DataFrame, out: str, batch_month
             manifest[m] = os.path.join(version, f"ym={m}")
         manifest_path = os.path.join(version, "_manifest")
         spark.createDataFrame(sorted(manifest.items()), "ym int, path string").write.parquet(manifest_path)
-        spark.createDataFrame([(b, manifest_path)], "batch long, manifest string").write.mode("append").parquet(
-            log_path
-        )
+        spark.createDataFrame(
+            [(step, b, count, fingerprint, manifest_path)],
+            "step long, batch long, rows long, fingerprint long, manifest string",
+        ).write.mode("append").parquet(log_path)
     current = _read_partitions(spark, sorted(manifest.values()))
     if current is None:
-        return winners(rows.drop("_batch", "ym")).where(~F.col("deleted")).select(*OUTPUT).limit(0)
+        return winners(rows.drop("ym")).where(~F.col("deleted")).select(*OUTPUT).limit(0)
     return current.where(~F.col("deleted")).select(*OUTPUT)
 
 

@@ -55,14 +55,9 @@ def stream_arrivals(spark: SparkSession, source: str, sink: str, checkpoint: str
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
     stream = reader.parquet(source)
-    tagged = (
-        tag_arrivals(stream, as_of)
-        .withColumn("arrival_ts", F.col("received_ts").cast("timestamp"))
-        .withWatermark("arrival_ts", "1 day")
-        .dropDuplicatesWithinWatermark()
-    )
+    # Files come in no order of arrival time, so no watermark: exact repeats are removed when sales are counted.
     query = (
-        tagged.writeStream.format("parquet")
+        tag_arrivals(stream, as_of).writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

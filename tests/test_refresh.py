@@ -143,3 +143,31 @@ def test_panel_does_not_depend_on_partition_count(spark, odd_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many and len(few) > 0
+
+
+STAGE = ("property_id string, list_id string, event_date date, apn string, alt_id string, street_number string, "
+         "street_name string, unit string, zip string")
+
+
+def test_only_listings_that_feed_a_holds_are_dropped(spark):
+    day = date(2024, 5, 1)
+    b = spark.createDataFrame([
+        ("p1", "parcel", day, "77", None, "12", "oak", None, "00001"),
+        ("p2", "no keys", day, None, None, None, None, None, None),
+        ("p3", "two parcels", day, "88", None, "5", None, None, "00001"),
+        ("p3", "two parcels", day, None, None, "5", None, None, "00001"),
+        ("p4", "other home", day, "99", None, "7", "elm", None, "00001"),
+    ], STAGE)
+    a = spark.createDataFrame([
+        ("q1", "x", day, "77", None, "12", None, None, "00001"), ("q2", "y", day, "88", None, "5", None, None, "00001"),
+    ], STAGE)
+    kept = r.drop_feed_a_duplicates(b, b, a)
+    assert {row.list_id for row in kept.collect()} == {"no keys", "other home"}
+    assert r.drop_feed_a_duplicates(b, b, a.limit(0)).count() == b.count()
+
+
+def test_rows_that_differ_in_where_a_value_stands_are_not_repeats(spark):
+    from casaflow.operators.events import distinct_rows
+
+    rows = [("l", 5, None), ("l", None, 5), ("l", 5, None)]
+    assert distinct_rows(spark.createDataFrame(rows, "list_id string, price int, prior_sale_price int")).count() == 2

@@ -51,3 +51,19 @@ def test_settlement_stream_restart_writes_nothing_twice(spark, odd_root, tmp_pat
     sink_rows = spark.read.parquet(os.path.join(out, "arrivals")).count()
     second = _rows(settlement.late_event_settlement(spark, odd_root, out=out))
     assert first == second and spark.read.parquet(os.path.join(out, "arrivals")).count() == sink_rows
+
+
+def test_merge_in_two_runs_within_one_period_equals_one_run(spark, odd_root, tmp_path):
+    raw = read_table(spark, odd_root, "status_events").where(F.year("received_ts") >= 2024)
+    one_run = merge.incremental_merge(spark, raw, str(tmp_path / "one"))
+    twice = str(tmp_path / "twice")
+    merge.incremental_merge(spark, raw.where(F.crc32("list_id") % 2 == 0), twice)
+    assert _rows(merge.incremental_merge(spark, raw, twice)) == _rows(one_run)
+
+
+def test_settlement_over_several_files_equals_one_file(spark, odd_root, tmp_path):
+    table = tmp_path / "tables" / "status_events.parquet"
+    read_table(spark, odd_root, "status_events").repartition(4).write.parquet(str(table))
+    several = settlement.late_event_settlement(spark, str(tmp_path / "tables"), out=str(tmp_path / "several"))
+    one = settlement.late_event_settlement(spark, odd_root, out=str(tmp_path / "one"))
+    assert _rows(several) == _rows(one)
