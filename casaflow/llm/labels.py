@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +25,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )
     return cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"))
+
+
+def feature_rows(sample: DataFrame, features: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels of a bounded sample, on the driver."""
+    rows = sample.select(features.alias("x"), "label").toPandas()
+    return np.stack(rows["x"]) if len(rows) else np.zeros((0, 0)), rows["label"].to_numpy(float)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow.llm.boosting import fit_trees
-from casaflow.llm.labels import held_out, training_sample
+from casaflow.llm.labels import feature_rows, held_out, training_sample
 from casaflow.llm.text import read_table
 
 MAX_ROWS = 12_000
@@ -57,8 +57,7 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS)
     """A function from a text column to scores from 0 to 1, learned from at most ``max_rows`` labelled documents."""
     sample = training_sample(docs, labels, "quality", max_rows)
     features = F.pandas_udf(lambda texts: pd.Series(list(_table(texts))), "array<double>")
-    rows = sample.select(features("text").alias("x"), "label").toPandas()
-    trees = fit_trees(np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), -1), rows["label"].to_numpy(float))
+    trees = fit_trees(*feature_rows(sample, features("text")))
     return F.pandas_udf(lambda texts: pd.Series(trees.probability(_table(texts))), "double")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow.llm.boosting import fit_isotonic, fit_trees
-from casaflow.llm.labels import held_out, training_sample
+from casaflow.llm.labels import feature_rows, held_out, training_sample
 from casaflow.llm.text import read_table
 
 #: Second-person pronouns in English, German, French and Spanish.
@@ -106,8 +106,7 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS
     sample = training_sample(docs, labels, "toxic", max_rows)
     lexicon = learn_lexicon(sample)
     features = F.pandas_udf(lambda texts: pd.Series(list(Features(lexicon).table(texts))), "array<double>")
-    rows = sample.select(features("text").alias("x"), "label").toPandas()
-    x, y = np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), -1), rows["label"].to_numpy(float)
+    x, y = feature_rows(sample, features("text"))
     calibrate = np.random.default_rng(7).random(len(y)) < 1 / 3
     trees = fit_trees(x[~calibrate], y[~calibrate], depth=3)
     knots, shares = fit_isotonic(trees.probability(x[calibrate]), y[calibrate]) if len(y) else ([0, 1], [0, 0.5])
