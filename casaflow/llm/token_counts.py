@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casaflow.llm.text import read_table
+from casaflow.llm.text import cut_lineage, read_table
 
 #: How byte-level BPE vocabularies of this kind split a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,9 +56,9 @@ def length_report(lengths: DataFrame) -> DataFrame:
     ``documents`` of that length, ``share_within`` (the quantile of the limit),
     ``documents_longer``, ``tokens_within`` (of documents that fit whole) and
     ``tokens_truncated`` (of all documents, cut to the limit)."""
-    histogram = lengths.groupBy("length").agg(F.count("*").alias("documents")).withColumn(
-        "block", (F.col("length") / BLOCK).cast("long")
-    )
+    counts = lengths.groupBy("length").agg(F.count("*").alias("documents"))
+    # Stored, because it is used twice and the documents should be encoded once.
+    histogram = cut_lineage(counts.withColumn("block", (F.col("length") / BLOCK).cast("long")))
     tokens = F.col("length") * F.col("documents")
     blocks = histogram.groupBy("block").agg(F.sum("documents").alias("block_docs"), F.sum(tokens).alias("block_tokens"))
     after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
