@@ -20,8 +20,3 @@ def lower_median(col: str, exact: bool = True, cast: str | None = "int") -> Colu
     else:
         out = F.percentile_approx(F.expr(col), 0.5, 10000)
     return out.cast(cast) if cast else out
-
-
-def count_distinct_listings(*cols: str) -> Column:
-    """Distinct count of a composite key, NULL-free by construction of the key."""
-    return F.count_distinct(*[F.col(c) for c in cols])

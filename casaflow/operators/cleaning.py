@@ -7,12 +7,10 @@ own. The same Column rules are used by the stage jobs in ``casaflow.plans``.
 
 from __future__ import annotations
 
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casaflow import DEFAULT_AS_OF
 from casaflow.functions import status as st
 from casaflow.functions import text as tx
 from casaflow.operators.events import _sql_list
@@ -511,7 +509,3 @@ SELECT DISTINCT 'b', source_listing_id, CAST(NULL AS VARCHAR), CAST(status_ts AS
   TRY_CAST(round(list_price) AS INTEGER)
 FROM listing_snapshots
 """
-
-
-def scan_window_default(as_of: date = DEFAULT_AS_OF) -> date:
-    return as_of

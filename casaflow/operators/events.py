@@ -73,13 +73,6 @@ def cbsa_as_int(col: str = "cbsa_id") -> Column:
     return F.expr(f"try_cast({col} AS INT)")
 
 
-def with_listing_market(events: DataFrame) -> DataFrame:
-    """Adds ``cbsa_code``: the listing's largest non-null metro code; listings without one drop out."""
-    return events.withColumn("cbsa_code", F.max(cbsa_as_int()).over(listing_window())).where(
-        F.col("cbsa_code").isNotNull()
-    )
-
-
 def _sql_list(values: list[str]) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 

@@ -9,7 +9,7 @@ rather than ``lag``, because one day can hold several statuses.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -617,53 +617,45 @@ FROM iv
 
 # ------------------------------------------------------------ property ids
 
-def split_properties(rows: DataFrame) -> DataFrame:
-    """Splits property ids that hide several homes, by unit, area or prior sale.
+def with_split_ids(rows: DataFrame) -> DataFrame:
+    """``rows`` plus ``split_by`` and ``new_property_id``, which splits property ids that hide several homes.
 
     The first rule that holds and whose value is present wins: two or more
     distinct units, else three or more distinct areas, else three or more
-    distinct prior (price, date) sales. The new id suffixes the split value.
+    distinct prior (price, time) sales. The new id suffixes the split value.
     """
-    sale_pair = F.when(
+    prior_sale = F.when(
         F.col("prior_sale_price").isNotNull() & F.col("prior_sale_ts").isNotNull(),
-        F.concat_ws("_", F.col("prior_sale_price").cast("string"), F.to_date("prior_sale_ts").cast("string")),
+        F.concat_ws("_", F.col("prior_sale_price").cast("string"), F.col("prior_sale_ts").cast("string")),
     )
-    keyed = rows.select("property_id", "unit", "sqft", "prior_sale_price", "prior_sale_ts").distinct().withColumn(
-        "_pair", sale_pair
+    keyed = rows.withColumn("_sale", prior_sale)
+    counts = keyed.groupBy("property_id").agg(
+        F.count_distinct("unit").alias("_units"), F.count_distinct("sqft").alias("_areas"),
+        F.count_distinct("_sale").alias("_sales"),
     )
-    # Distinct counts per property in two aggregation steps (values, then properties), so a
-    # property with very many rows is combined map-side instead of gathered into one set.
-    counts = None
-    for col, name in (("unit", "_nu"), ("sqft", "_ns"), ("_pair", "_np")):
-        c = (
-            keyed.where(F.col(col).isNotNull()).select("property_id", col).distinct()
-            .groupBy("property_id").agg(F.count(F.lit(1)).alias(name))
-        )
-        counts = c if counts is None else counts.join(c, "property_id", "full")
-    counted = keyed.join(counts, "property_id", "left").fillna(0, ["_nu", "_ns", "_np"])
+    # Only properties that are split are joined back, and these are few.
+    shared = counts.where((F.col("_units") >= 2) | (F.col("_areas") >= 3) | (F.col("_sales") >= 3))
     split_by = (
-        F.when((F.col("_nu") >= 2) & F.col("unit").isNotNull(), F.lit("unit"))
-        .when((F.col("_ns") >= 3) & F.col("sqft").isNotNull(), F.lit("sqft"))
-        .when((F.col("_np") >= 3) & F.col("_pair").isNotNull(), F.lit("prior_sale"))
+        F.when((F.col("_units") >= 2) & F.col("unit").isNotNull(), F.lit("unit"))
+        .when((F.col("_areas") >= 3) & F.col("sqft").isNotNull(), F.lit("sqft"))
+        .when((F.col("_sales") >= 3) & F.col("_sale").isNotNull(), F.lit("prior_sale"))
     )
     new_id = (
         F.when(F.col("split_by") == "unit", F.concat_ws("_unit_", "property_id", "unit"))
         .when(F.col("split_by") == "sqft", F.concat_ws("_sqft_", "property_id", "sqft"))
-        .when(F.col("split_by") == "prior_sale", F.concat_ws("_sale_", "property_id", "_pair"))
+        .when(F.col("split_by") == "prior_sale", F.concat_ws("_sale_", "property_id", "_sale"))
         .otherwise(F.col("property_id"))
     )
-    return counted.withColumn("split_by", split_by).withColumn("new_property_id", new_id).select(
-        "property_id", "unit", "sqft", "prior_sale_price", "prior_sale_ts", "split_by", "new_property_id"
+    return (
+        keyed.join(shared, "property_id", "left").withColumn("split_by", split_by)
+        .withColumn("new_property_id", new_id).select(*rows.columns, "split_by", "new_property_id")
     )
 
 
 def split_shared_property_ids(spark: SparkSession, root: str) -> DataFrame:
     """Feed A property ids that hide several homes, split by unit, area or prior sale."""
-    return split_properties(read_table(spark, root, "status_events").where(~F.col("deleted")))
-
-
-def date_plus(d: date, days: int) -> date:
-    return d + timedelta(days=days)
+    live = read_table(spark, root, "status_events").where(~F.col("deleted"))
+    return with_split_ids(live.select("property_id", "unit", "sqft", "prior_sale_price", "prior_sale_ts").distinct())
 
 
 RELABEL_LISTINGS_SQL = f"""
@@ -677,7 +669,7 @@ SPLIT_SHARED_PROPERTY_IDS_SQL = """
 WITH r AS (SELECT DISTINCT property_id, unit, sqft, prior_sale_price, prior_sale_ts FROM status_events WHERE NOT deleted),
 p AS (
   SELECT *, CASE WHEN prior_sale_price IS NOT NULL AND prior_sale_ts IS NOT NULL
-    THEN CAST(prior_sale_price AS VARCHAR) || '_' || CAST(CAST(prior_sale_ts AS DATE) AS VARCHAR) END AS pair FROM r
+    THEN CAST(prior_sale_price AS VARCHAR) || '_' || CAST(prior_sale_ts AS VARCHAR) END AS pair FROM r
 ),
 c AS (
   SELECT property_id, count(DISTINCT unit) AS nu, count(DISTINCT sqft) AS ns, count(DISTINCT pair) AS np

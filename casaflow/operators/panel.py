@@ -547,13 +547,16 @@ SELECT * FROM r WHERE rank <= 125
 
 
 def price_yoy(events: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Per market and month: three-month mean of median sale price over the same a year earlier, minus one."""
+    """Per market and month: three-month mean of median sale price over the same a year earlier, minus one.
+
+    Every market with a listing has all panel months; those without a sale have NULL prices.
+    """
     start, end = panel_months(as_of)
     e = with_listing_geo(events, cbsa_code=market_of_listing()).where(F.col("cbsa_code").isNotNull())
     sales = monthly_sales(listing_sales(e, ["cbsa_code"]), ["cbsa_code"], start, end)
     n = month_index_of(end) - month_index_of(start)
     months = (
-        sales.select("cbsa_code").distinct()
+        e.select("cbsa_code").distinct()
         .select("cbsa_code", F.explode(F.sequence(F.lit(0), F.lit(n))).alias("k"))
         .withColumn("report_date", F.last_day(F.add_months(F.lit(start), F.col("k"))))
     )
@@ -579,7 +582,7 @@ PRICE_YOY_BY_MARKET_SQL = f"""
 WITH {EVENTS_CTE}, {SALES_CTE}, {MARKET_SALES_CTE},
 g AS (
   SELECT k.cbsa_code, mo.report_date, s.median_price
-  FROM (SELECT DISTINCT cbsa_code FROM msales) k CROSS JOIN months mo
+  FROM (SELECT DISTINCT cbsa_code FROM mkt) k CROSS JOIN months mo
   LEFT JOIN msales s ON s.cbsa_code = k.cbsa_code AND s.report_date = mo.report_date
 ),
 a AS (

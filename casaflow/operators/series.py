@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casaflow import DEFAULT_AS_OF
 from casaflow.functions.dates import add_months_py, month_index, month_index_of, panel_months
-from casaflow.operators.events import EVENTS_CTE, LISTING, feed_a_events, listing_window
+from casaflow.operators.events import EVENTS_CTE, feed_a_events, listing_window
 from casaflow.operators.panel import market_of_listing, market_sales_counts
 from casaflow.sources.tables import read_table
 
@@ -57,28 +57,23 @@ SELECT s.cbsa_code, s.report_date, s.sales, ln(s.sales) AS log_sales FROM s JOIN
 """
 
 
-def horizon(actual_months: DataFrame, keys: list[str], last_actual: date, h: int = 12) -> DataFrame:
-    """Actual months tagged 'actual' plus ``h`` future month ends per series tagged 'forecast'."""
-    series = actual_months.select(*keys).distinct()
-    future = series.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(h))).alias("_k")).select(
-        *keys, F.last_day(F.add_months(F.lit(last_actual.replace(day=1)), F.col("_k"))).alias("report_date"),
-        F.lit("forecast").alias("kind"),
-    )
-    return actual_months.select(*keys, "report_date", F.lit("actual").alias("kind")).unionByName(future)
-
-
 def extend_horizon(events: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 72, h: int = 12) -> DataFrame:
-    """Per market: up to ``months`` actual month ends with events, plus ``h`` future month ends."""
+    """Per market: those of the last ``months`` month ends that have events ('actual'), then ``h`` future ones
+    ('forecast'). A market whose events are all older has only future months."""
     _, end = panel_months(as_of)
     first = add_months_py(end.replace(day=1), -(months - 1))
-    actual = (
+    future = F.array(*[F.last_day(F.lit(add_months_py(end.replace(day=1), k))) for k in range(1, h + 1)])
+    recent = F.when(F.col("event_date").between(F.lit(first), F.lit(end)), F.last_day("event_date"))
+
+    def tagged(days: Column, kind: str) -> Column:
+        return F.transform(days, lambda d: F.struct(d.alias("report_date"), F.lit(kind).alias("kind")))
+
+    return (
         events.withColumn("cbsa_code", market_of_listing().over(listing_window()))
         .where(F.col("cbsa_code").isNotNull())
-        .where(F.col("event_date").between(F.lit(first), F.lit(end)))
-        .select("cbsa_code", F.last_day("event_date").alias("report_date"))
-        .distinct()
+        .groupBy("cbsa_code").agg(F.collect_set(recent).alias("days"))  # at most ``months`` days
+        .select("cbsa_code", F.inline(F.concat(tagged(F.col("days"), "actual"), tagged(future, "forecast"))))
     )
-    return horizon(actual, ["cbsa_code"], end, h)
 
 
 def extend_forecast_horizon(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -100,7 +95,7 @@ f AS (
 )
 SELECT cbsa_code, report_date, 'actual' AS kind FROM a
 UNION ALL
-SELECT k.cbsa_code, f.report_date, 'forecast' FROM (SELECT DISTINCT cbsa_code FROM a) k CROSS JOIN f
+SELECT k.cbsa_code, f.report_date, 'forecast' FROM (SELECT DISTINCT cbsa_code FROM mkt) k CROSS JOIN f
 """
 
 
@@ -183,7 +178,3 @@ r AS (
 )
 SELECT *, greatest(ratio_1, ratio_2, ratio_3) AS max_ratio FROM r
 """
-
-
-def listing_first_sales(events: DataFrame) -> DataFrame:
-    return events.where(F.col("status") == "sale").groupBy(*LISTING).agg(F.min("event_date").alias("sale_date"))

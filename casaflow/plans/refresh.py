@@ -20,7 +20,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casaflow import DEFAULT_AS_OF
@@ -133,18 +133,7 @@ def clean_feed_a(raw: DataFrame, states: DataFrame, as_of: date = DEFAULT_AS_OF,
 
 def split_shared_ids(stage: DataFrame) -> DataFrame:
     """Replaces property ids that hide several homes by the split ids (unit, area or prior sale)."""
-    keys = ["property_id", "unit", "sqft", "prior_sale_price", "prior_sale_ts"]
-    mapping = h.split_properties(stage.select(*keys)).select(
-        *[F.col(k).alias(f"_m_{k}") for k in keys], "new_property_id"
-    )
-    cond = None
-    for k in keys:
-        c = stage[k].eqNullSafe(F.col(f"_m_{k}"))
-        cond = c if cond is None else cond & c
-    joined = stage.join(mapping, cond, "left")
-    return joined.withColumn("property_id", F.coalesce("new_property_id", "property_id")).drop(
-        "new_property_id", *[f"_m_{k}" for k in keys]
-    )
+    return h.with_split_ids(stage).withColumn("property_id", F.col("new_property_id")).select(*stage.columns)
 
 
 def clean_feed_b(raw: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 96) -> tuple[DataFrame, DataFrame]:
@@ -456,6 +445,12 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def drop_stage(spark: SparkSession, stage_dir: str, passed: bool) -> None:
+    """Removes a run's own stage tables once its audit has passed; after a failure they stay for inspection."""
+    if passed:
+        _delete_own(spark, stage_dir)
+
+
 def audit_count(row_count: int, min_rows: int) -> bool:
     """A refresh passes when the fact holds more than ``min_rows`` rows."""
     return row_count > min_rows
@@ -475,8 +470,6 @@ def refresh(spark: SparkSession, root: str, out: str, as_of: date = DEFAULT_AS_O
     run_id = _run_id()
     stage_dir = f"{out}/stage/run_id={run_id}"
     fact = listing_intervals(spark, root, stage_dir, as_of)
-    from pyspark.sql import Observation
-
     obs = Observation("fact_rows")
     path = f"{out}/intervals/run_id={run_id}"
     fact.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy("status").mode("errorifexists").parquet(path)
@@ -486,8 +479,7 @@ def refresh(spark: SparkSession, root: str, out: str, as_of: date = DEFAULT_AS_O
         [(run_id, path, rows, passed, as_of)], "run_id string, path string, row_count long, passed boolean, as_of date"
     )
     log.write.mode("append").parquet(f"{out}/refresh_log")
-    if passed:
-        _delete_own(spark, stage_dir)
+    drop_stage(spark, stage_dir, passed)
     return {"run_id": run_id, "path": path, "row_count": rows, "passed": passed, "schema": fact.schema}
 
 
@@ -553,16 +545,24 @@ def clean_listing_snapshots(spark: SparkSession, root: str, as_of: date = DEFAUL
     return _store(spark, stage, f"{run}/stage")
 
 
-def fact_row_audit(fact: DataFrame, min_rows: int = 100_000_000) -> DataFrame:
-    """One row: the fact's row count and whether it exceeds ``min_rows``."""
-    return fact.agg(F.count(F.lit(1)).alias("row_count")).withColumn("passed", F.col("row_count") > F.lit(min_rows))
+def audit_stage(spark: SparkSession, rows: DataFrame, stage_dir: str, min_rows: int = 100_000_000) -> DataFrame:
+    """Stores ``rows`` in the new folder ``stage_dir`` and audits their number, counted during the write.
+
+    Returns one row, ``row_count`` and ``passed``; the stage is dropped only when the audit passes.
+    """
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(stage_dir)
+    count = int(seen.get["rows"] or 0)
+    passed = audit_count(count, min_rows)
+    drop_stage(spark, stage_dir, passed)
+    return spark.createDataFrame([(count, passed)], "row_count long, passed boolean")
 
 
 def audit_refresh_row_count(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF,
                             min_rows: int = 100_000_000) -> DataFrame:
     """The refresh gate over the distinct live feed A rows of the look-back window."""
     rows = scan_feed(read_table(spark, root, "status_events"), "event_ts", as_of).where(~F.col("deleted")).distinct()
-    return fact_row_audit(rows, min_rows)
+    return audit_stage(spark, rows, _stage_run(spark, "row_audit"), min_rows)
 
 
 AUDIT_REFRESH_ROW_COUNT_SQL = """

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow.functions import text as tx
-from casaflow.sources.tables import read_table
+from casaflow.session import checkpoint_dir
+from casaflow.sources.tables import read_stored, read_table
 
 # Survey regions and their states (two-letter codes).
 SURVEY_REGIONS = {
@@ -46,19 +47,16 @@ def crosswalk(raw: DataFrame, states: DataFrame) -> DataFrame:
 def build_metro_crosswalk(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The clean crosswalk, written as a lookup table.
 
-    When ``out`` is given the table is written to a new run folder under it
-    (earlier runs are left in place) and the written copy is returned, so
-    later jobs read a stored lookup. The crosswalk is a few hundred rows,
-    hence one file.
+    It goes to a new run folder under ``out`` (default: the shared checkpoint
+    folder), earlier runs stay in place, and the written copy is returned, so
+    later jobs read a stored lookup. A few hundred rows fit one file.
     """
     df = crosswalk(read_table(spark, root, "metro_counties"), read_table(spark, root, "state_names"))
-    if out is None:
-        return df
     from casaflow.plans.refresh import _run_id
 
-    path = f"{out}/run_id={_run_id()}"
+    path = f"{out or checkpoint_dir(spark)}/metro_crosswalk/run_id={_run_id()}"
     df.coalesce(1).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return read_stored(spark, df, path)
 
 
 BUILD_METRO_CROSSWALK_SQL = """

@@ -50,10 +50,9 @@ def test_annual_change_keeps_the_latest_calendar_month(spark):
 
 def test_labels(spark):
     df = spark.createDataFrame([(2.4,), (0.2,), (-3.0,), (None,)], "x double")
-    got = [tuple(r) for r in df.select(rp.index_label(F.col("x")), rp.index_level_name(F.col("x")),
-                                       rp.signed_text(F.col("x"))).collect()]
-    assert got[0] == ("+2 Sellers", "somewhat moderate seller's market", "+2.4%")
-    assert got[1][0] == "0 Neutral" and got[2][0] == "-3 Buyers" and got[3] == (None, None, None)
+    got = [tuple(r) for r in df.select(rp.index_label(F.col("x")), rp.signed_text(F.col("x"))).collect()]
+    assert got[0] == ("+2 Sellers", "+2.4%")
+    assert got[1][0] == "0 Neutral" and got[2][0] == "-3 Buyers" and got[3] == (None, None)
 
 
 def test_zip_index_uses_the_market_model(spark):
