@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow import DEFAULT_AS_OF
+from casaflow.functions.dates import month_index, month_index_of, panel_months
 from casaflow.operators.events import feed_a_events
 from casaflow.operators.panel import month_summary, pending_metrics, price_yoy, sales_metrics
 from casaflow.session import checkpoint_dir
@@ -72,14 +73,17 @@ def market_factors(events: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def training_rows(factors: DataFrame) -> DataFrame:
-    """Rows fit for training: all factors finite, DOM 1..365, 3+ pendings and sales, ratio 0.7..1.3, |YoY| <= 0.75."""
+def training_rows(factors: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 84) -> DataFrame:
+    """Rows fit for training: of the last ``months`` panel months, all factors finite, DOM 1..365, 3+ pendings
+    and sales, ratio 0.7..1.3, |YoY| <= 0.75."""
+    _, end = panel_months(as_of)
     finite = None
     for f in FACTORS:
         c = F.col(f).isNotNull() & ~F.isnan(f)
         finite = c if finite is None else finite & c
     return factors.where(
         finite
+        & (month_index(F.col("report_date")) > month_index_of(end) - months)
         & F.col("dom").between(1, 365)
         & (F.col("pendings") >= 3) & (F.col("sales") >= 3)
         & F.col("ratio").between(0.7, 1.3)
@@ -93,24 +97,32 @@ def _events(spark: SparkSession, root: str, as_of: date) -> DataFrame:
 
 # ----------------------------------------------------------- standardising
 
+def largest_markets(rows: DataFrame, n: int = 100) -> DataFrame:
+    """Rows of the ``n`` markets with the most sales in their latest month; the pooled model learns from these."""
+    sales = rows.groupBy("cbsa_code").agg(F.max_by("sales", "report_date").alias("_sales"))
+    largest = sales.orderBy(F.desc("_sales"), "cbsa_code").limit(n)
+    return rows.join(F.broadcast(largest.select("cbsa_code")), "cbsa_code", "left_semi")
+
+
 def factor_stats(rows: DataFrame) -> DataFrame:
-    """Mean and sample standard deviation of each factor: one pooled row (code 0) and one row per market."""
+    """Mean and sample standard deviation of each factor: one pooled row (code 0) over the largest markets,
+    and one row per market."""
     aggs = []
     for f in FACTORS:
         aggs += [F.avg(f).alias(f"{f}_mean"), F.stddev_samp(f).alias(f"{f}_std")]
-    pooled = rows.agg(F.count(F.lit(1)).alias("n"), *aggs).select(F.lit(POOLED).alias("cbsa_code"), "*")
+    pooled = largest_markets(rows).agg(F.count(F.lit(1)).alias("n"), *aggs).select(F.lit(POOLED).alias("cbsa_code"), "*")
     per_market = rows.groupBy("cbsa_code").agg(F.count(F.lit(1)).alias("n"), *aggs)
     return pooled.unionByName(per_market)
 
 
-def with_z(rows: DataFrame, stats: DataFrame, pooled: bool = False) -> DataFrame:
+def with_z(rows: DataFrame, stats: DataFrame, pooled: bool = False, keep_stats: bool = False) -> DataFrame:
     """Adds ``z_<factor>``, signed so that high means sellers, using the market's (or pooled) statistics."""
     s = stats.where(F.col("cbsa_code") == POOLED).drop("cbsa_code", "n") if pooled else stats.drop("n")
     joined = rows.crossJoin(F.broadcast(s)) if pooled else rows.join(s, "cbsa_code")
     for f in FACTORS:
         z = F.try_divide(F.col(f) - F.col(f"{f}_mean"), F.col(f"{f}_std")) * F.lit(SIGNS[f])
         joined = joined.withColumn(f"z_{f}", z)
-    return joined.drop(*[f"{f}_{m}" for f in FACTORS for m in ("mean", "std")])
+    return joined if keep_stats else joined.drop(*[f"{f}_{m}" for f in FACTORS for m in ("mean", "std")])
 
 
 # -------------------------------------------------------------- clustering
@@ -382,15 +394,15 @@ def score_history(rows: DataFrame, stats: DataFrame, models: DataFrame) -> DataF
 
 
 def explain(models: DataFrame, clusters: DataFrame, stats: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each weight's share of the model's absolute weight total, and centroids in original units."""
+    """Each weight's share of the model's absolute weight total, and the centroids of every fit in original
+    units of its model's statistics (a one-factor fit has only that factor)."""
     total = sum(F.abs(F.col(f"w_{f}")) for f in FACTORS)
     shares = models.select(
         "cbsa_code", *[F.try_divide(F.abs(F.col(f"w_{f}")), total).alias(f"share_{f}") for f in FACTORS]
     )
     cents = clusters.select("cbsa_code", "fit", "cluster", "cluster_score",
                             *[f"c_{f}" for f in FACTORS]).distinct()
-    s = stats.where(F.col("cbsa_code") == POOLED).drop("cbsa_code", "n")
-    orig = cents.crossJoin(F.broadcast(s)).select(
+    orig = cents.join(stats.drop("n"), "cbsa_code").select(
         "cbsa_code", "fit", "cluster", "cluster_score",
         *[(F.col(f"c_{f}") * F.lit(SIGNS[f]) * F.col(f"{f}_std") + F.col(f"{f}_mean")).alias(f) for f in FACTORS],
     )
@@ -421,7 +433,7 @@ def histogram(values: DataFrame, col: str, bins: int, lo: float | None = None, h
 def train_index(rows: DataFrame) -> dict[str, DataFrame]:
     """Every stage of training, pooled then per market, as DataFrames."""
     stats = _stored(factor_stats(rows))
-    z_pooled = with_z(rows, stats, pooled=True)
+    z_pooled = with_z(largest_markets(rows), stats, pooled=True)
     z_market = with_z(rows, stats)
     pooled = _stored(pooled_clusters(z_pooled))
     market = _stored(market_clusters(z_market))
@@ -446,7 +458,7 @@ def _factors(spark: SparkSession, root: str, as_of: date) -> DataFrame:
 
 
 def _rows(spark: SparkSession, root: str, as_of: date) -> DataFrame:
-    return training_rows(_factors(spark, root, as_of))
+    return training_rows(_factors(spark, root, as_of), as_of)
 
 
 def index_training_rows(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -455,8 +467,12 @@ def index_training_rows(spark: SparkSession, root: str, as_of: date = DEFAULT_AS
 
 
 def standardize_factors(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Mean and sample standard deviation of the four factors, pooled (code 0) and per market."""
-    return factor_stats(_rows(spark, root, as_of))
+    """Each training row's factors with their mean, sample standard deviation and signed z-score, on the
+    statistics of its own market (scope 'market') and, for the largest markets, on the pooled ones ('pooled')."""
+    rows = _rows(spark, root, as_of)
+    stats = _stored(factor_stats(rows))
+    pooled = with_z(largest_markets(rows), stats, pooled=True, keep_stats=True).withColumn("scope", F.lit("pooled"))
+    return pooled.unionByName(with_z(rows, stats, keep_stats=True).withColumn("scope", F.lit("market")))
 
 
 def cluster_market_conditions(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -484,7 +500,7 @@ def fit_index_weights(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_O
 def score_market_index(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Index score of every market month with factors, using the market's statistics and both models."""
     factors = _factors(spark, root, as_of)
-    t = train_index(training_rows(factors))
+    t = train_index(training_rows(factors, as_of))
     return score_index(factors, t["stats"], t["models"])
 
 
@@ -496,10 +512,11 @@ def score_index_history(spark: SparkSession, root: str, as_of: date = DEFAULT_AS
 
 
 def explain_index_weights(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Weight shares of each model, with the pooled clusters' centroids in original units."""
+    """Weight shares of each model, with the centroids of all its cluster fits in original units."""
     t = train_index(_rows(spark, root, as_of))
-    shares, cents = explain(t["models"], t["pooled_clusters"], t["stats"])
-    return shares.join(cents.where(F.col("fit") == "all").drop("fit"), "cbsa_code", "left")
+    clusters = t["pooled_clusters"].drop("member").unionByName(t["market_clusters"])
+    shares, cents = explain(t["models"], clusters, t["stats"])
+    return shares.join(cents, "cbsa_code", "left")
 
 
 def index_score_histogram(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -516,8 +533,6 @@ def index_score_histogram(spark: SparkSession, root: str, as_of: date = DEFAULT_
 def accepted_rows(rows: DataFrame, verdicts: DataFrame, as_of: date = DEFAULT_AS_OF, min_months: int = 51
                   ) -> DataFrame:
     """Training rows of markets acceptable for ``min_months`` or more (counted inclusively), from the verdict on."""
-    from casaflow.functions.dates import panel_months
-
     _, end = panel_months(as_of)
     ok = verdicts.where(F.col("acceptable")).where(
         F.floor(F.months_between(F.lit(end), F.col("effective_date"))) + 1 >= min_months

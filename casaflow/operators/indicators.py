@@ -9,11 +9,12 @@ that the series transforms and forecast jobs consume.
 
 from __future__ import annotations
 
+from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow.operators.transforms import interpolate_linear, lag_features, log_diff, split_train_test
-from casaflow.sources.tables import read_table
+from casaflow.sources.tables import read_stored, read_table
 
 # The eight sentiment series of the months-across sheet, in sheet order; other rows are
 # spacers and footnotes.
@@ -330,35 +331,33 @@ SELECT series, report_date, value, CASE WHEN k <= 48 THEN 'train' ELSE 'test' EN
 
 
 def national_indicator_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes the national series tables, one per source, and returns them stacked as long rows.
+    """Writes the national tables, one per source with all its columns, and returns them stacked as long rows.
 
     Monthly tables: the sentiment sheet series, the sentiment readings, the
     survey answer shares and the inventory ratios; quarterly: the forecast
-    report indicators. Each is written to a fresh run folder under ``out``
-    (default: the shared checkpoint folder) and read back.
+    report indicators, whose ``kind`` tells forecasts from actual values. Each
+    goes to a fresh run folder under ``out`` (default: the shared checkpoint folder).
     """
     from casaflow.plans.refresh import _run_id
     from casaflow.session import checkpoint_dir
 
     run = f"{out or checkpoint_dir(spark)}/national_indicators/run_id={_run_id()}"
-    sheet = sentiment_sheet_series(spark, root)
-    readings = sentiment_monthly_series(spark, root).select(F.lit("sentiment").alias("series"), "report_date", "value")
-    shares = survey_answer_shares(spark, root).select(
-        F.concat(F.lit("survey q"), F.col("question_no").cast("string"), F.lit(" share_1")).alias("series"),
-        "report_date", F.col("share_1").alias("value"),
-    )
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return read_stored(spark, df, f"{run}/{name}").withColumn("source", F.lit(name))
+
+    sheet = stored("sentiment_sheet", sentiment_sheet_series(spark, root))
+    readings = stored("sentiment_readings", sentiment_monthly_series(spark, root)).withColumn("series", F.lit("sentiment"))
+    shares = stored("survey_shares", survey_answer_shares(spark, root)).unpivot(
+        ["source", "report_date", "question_no"], ["share_1", "share_2", "other"], "answer", "value"
+    ).withColumn("series", F.format_string("survey q%d %s", "question_no", "answer"))
     ratios = national_inventory_ratios(spark, root)
-    ratio_long = ratios.unpivot("report_date", [c for c in ratios.columns if c != "report_date"], "series", "value")
-    quarterly = quarterly_indicators(spark, root).select(
-        F.concat(F.col("name"), F.lit(" "), F.col("report_year").cast("string")).alias("series"),
-        F.col("quarter_end").alias("report_date"), "value",
-    )
-    tables = {"sentiment_sheet": sheet, "sentiment_readings": readings, "survey_shares": shares,
-              "inventory_ratios": ratio_long, "quarterly_indicators": quarterly}
-    stacked = None
-    for name, df in tables.items():
-        path = f"{run}/{name}"
-        df.write.parquet(path)
-        back = spark.read.parquet(path).select(F.lit(name).alias("source"), "series", "report_date", "value")
-        stacked = back if stacked is None else stacked.unionByName(back)
-    return stacked
+    ratio_names = [c for c in ratios.columns if c != "report_date"]
+    ratios = stored("inventory_ratios", ratios).unpivot(["source", "report_date"], ratio_names, "series", "value")
+    quarterly = stored("quarterly_indicators", quarterly_indicators(spark, root)).withColumn(
+        "series", F.format_string("%s %d", "name", "report_year")
+    ).withColumnRenamed("quarter_end", "report_date")
+    cols = ["source", "series", "report_date", F.col("value").cast("double").alias("value")]
+    monthly = [df.select(*cols, F.lit("actual").alias("kind")) for df in (sheet, readings, shares, ratios)]
+    return reduce(DataFrame.unionByName, monthly, quarterly.select(*cols, "kind"))

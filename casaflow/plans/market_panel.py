@@ -8,7 +8,8 @@ region_type, region, report_date)`` and one shuffle serves all levels.
 
 Volume floors keep small areas honest: a ZIP month needs 5 sales, a county
 month 10, and the same floors apply to active counts. Counts of months with
-no activity are 0; medians stay NULL.
+no activity are 0; medians stay NULL. The floors decide which months are published;
+supply and price change still see the months below them.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from casaflow import DEFAULT_AS_OF
 from casaflow.functions.aggregates import lower_median
-from casaflow.functions.dates import month_index, month_index_of, panel_months
-from casaflow.operators.panel import inventory_counts, segment_of, with_trailing_mean_supply
+from casaflow.functions.dates import month_end_of_index, month_index, month_index_of, panel_months
+from casaflow.operators.panel import inventory_counts, interval_month_span, segment_of, with_trailing_mean_supply
 from casaflow.session import checkpoint_dir
 from casaflow.sources.tables import read_stored
 
@@ -30,6 +31,7 @@ LISTING = ["feed", "property_id", "list_id"]
 
 # Minimum monthly sales and active listings of a published month, per level.
 FLOORS = {"market": 0, "market_segment": 0, "county": 10, "zip": 5}
+COMPLETE_MONTHS = 62
 
 
 def tag_levels(fact: DataFrame) -> DataFrame:
@@ -114,8 +116,32 @@ def inventory(tagged: DataFrame, start: date, end: date) -> DataFrame:
     return inventory_counts(active, KEYS, start, end)
 
 
+def stock_profile(tagged: DataFrame, start: date, end: date) -> DataFrame:
+    """Per ZIP and county month end: median list price, list price per sqft and days listed of active listings.
+
+    Medians need each listing's values in every month, so intervals are expanded (bounded by the panel length).
+    """
+    small = tagged.where((F.col("status") == "active") & F.col("region_type").isin("zip", "county"))
+    span = interval_month_span(small.withColumnRenamed("next_status_date", "next_date"), start, end)
+    days = F.datediff("report_date", "status_date")
+    ppsf = F.when((F.col("list_price") > 0) & (F.col("sqft") > 0), F.expr("list_price div sqft"))
+    return (
+        span.select(*KEYS, "status_date", "list_price", ppsf.alias("_ppsf"),
+                    F.explode(F.sequence("first_i", "last_i")).alias("i"))
+        .withColumn("report_date", month_end_of_index(F.col("i")))
+        .withColumn("_days", F.when(days.between(1, 365), days))
+        .groupBy(*KEYS, "report_date").agg(
+            lower_median("list_price").alias("median_list_price"), lower_median("_ppsf").alias("median_list_ppsf"),
+            lower_median("_days").alias("median_days_listed"),
+        )
+    )
+
+
 def metric_panel(fact: DataFrame, as_of: date = DEFAULT_AS_OF, floors: dict[str, int] | None = None) -> DataFrame:
-    """The monthly panel of every level: sales, pendings, inventory, new listings, delistings, supply, YoY."""
+    """The monthly panel of every level: sales, pendings, inventory, new listings, delistings, supply, YoY.
+
+    ``complete`` marks series with sales and inventory in each of the last ``COMPLETE_MONTHS`` published months.
+    """
     floors = floors or FLOORS
     start, end = panel_months(as_of)
     tagged = tag_levels(fact)
@@ -126,11 +152,11 @@ def metric_panel(fact: DataFrame, as_of: date = DEFAULT_AS_OF, floors: dict[str,
         inventory(tagged, start, end)
         .join(new_listing_counts(tagged, start, end), [*KEYS, "report_date"], "full")
         .join(delisting_counts(tagged, start, end), [*KEYS, "report_date"], "full")
+        .join(stock_profile(tagged, start, end), [*KEYS, "report_date"], "left")
     )
     counts = ["sales", "pendings", "active", "new_listings", "delistings"]
     panel = sales_side.join(stock_side, [*KEYS, "report_date"], "full").fillna(0, counts)
     floor = F.create_map(*[x for k, v in floors.items() for x in (F.lit(k), F.lit(v))])[F.col("region_type")]
-    panel = panel.where((F.col("sales") >= floor) & (F.col("active") >= floor))
     panel = with_trailing_mean_supply(panel, KEYS, start)
     i = month_index(F.col("report_date"))
     w3 = Window.partitionBy(*KEYS).orderBy(i).rangeBetween(-2, 0)
@@ -138,23 +164,16 @@ def metric_panel(fact: DataFrame, as_of: date = DEFAULT_AS_OF, floors: dict[str,
     panel = panel.withColumn("_m3", mean3)
     w12 = Window.partitionBy(*KEYS).orderBy(i).rangeBetween(-12, -12)
     yoy = F.try_divide(F.col("_m3"), F.max("_m3").over(w12)) - F.lit(1.0)
-    return panel.withColumn("price_yoy", yoy).drop("_m3").select(
+    published = panel.withColumn("price_yoy", yoy).where((F.col("sales") >= floor) & (F.col("active") >= floor))
+    recent = month_index(F.col("report_date")) > month_index_of(end) - COMPLETE_MONTHS
+    busy = F.count_if(recent & (F.col("sales") > 0) & (F.col("active") > 0)).over(Window.partitionBy(*KEYS))
+    return published.withColumn("complete", busy == COMPLETE_MONTHS).select(
         *KEYS, "report_date", *counts, "median_sale_price", "median_ppsf", "mean_sale_to_ask",
-        "median_sale_to_ask", "median_dom", "months_supply", "price_yoy",
+        "median_sale_to_ask", "median_dom", "months_supply", "price_yoy", "median_list_price", "median_list_ppsf",
+        "median_days_listed", "complete",
     )
 
 
-def complete_series(panel: DataFrame, as_of: date = DEFAULT_AS_OF, months: int = 62) -> DataFrame:
-    """Series present with sales and inventory in each of the last ``months`` months."""
-    _, end = panel_months(as_of)
-    first = month_index_of(end) - months + 1
-    recent = panel.where(month_index(F.col("report_date")) >= first)
-    ok = recent.groupBy(*KEYS).agg(
-        F.count_if(F.col("sales") > 0).alias("_s"), F.count_if(F.col("active") > 0).alias("_a")
-    ).where((F.col("_s") == months) & (F.col("_a") == months))
-    return panel.join(ok.select(*KEYS), KEYS, "left_semi")
-
-
 def market_metric_panel(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, out: str | None = None
                         ) -> DataFrame:
     """Rebuilds the fact, computes the four-level panel and stores it for index fitting and forecasting.

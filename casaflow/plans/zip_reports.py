@@ -30,7 +30,7 @@ from casaflow.sources.tables import read_stored, read_table
 KEYS = ["zip", "metric"]
 SMOOTHED = ("median_price", "median_days_listed", "sale_to_ask")
 RAW = ("sales", "active")
-SNAPSHOT_METRICS = ("index", "price_yoy", "median_days_listed", "months_supply")
+SNAPSHOT_METRICS = ("index", "median_price", "price_yoy", "median_days_listed", "months_supply")
 
 
 def zip_sale_to_ask(events: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -74,22 +74,26 @@ def smoothed_series(panel: DataFrame, as_of: date, months: int = 48) -> DataFram
     return long.join(ok.select(*KEYS), KEYS, "left_semi")
 
 
-def small_area_forecasts(panel: DataFrame, as_of: date, h: int = 12, actual_months: int = 48) -> DataFrame:
-    """Hybrid forecasts of smoothed ZIP series, after up to ``actual_months`` raw actual months."""
+def small_area_forecasts(panel: DataFrame, as_of: date, h: int = 12) -> DataFrame:
+    """The smoothed actual months of each ZIP series, followed by their hybrid forecasts."""
     series = smoothed_series(panel, as_of)
     f = fc.forecast_hybrid_panel(series, KEYS, h).where(F.col("model") == "hybrid").drop("model")
-    _, end = panel_months(as_of)
-    first = month_index_of(end) - actual_months + 1
-    raw = panel.where(month_index(F.col("report_date")) >= first).select(
-        "zip", "report_date", *[F.col(m).cast("double").alias(m) for m in SMOOTHED + RAW]
-    ).unpivot(["zip", "report_date"], list(SMOOTHED + RAW), "metric", "value").join(
-        f.select(*KEYS).distinct(), KEYS, "left_semi"
-    )
-    actual = raw.select(*KEYS, "report_date", "value", F.lit(None).cast("double").alias("pred_lo"),
+    actual = series.join(f.select(*KEYS).distinct(), KEYS, "left_semi").select(*KEYS, "report_date", "value", F.lit(None).cast("double").alias("pred_lo"),
                         F.lit(None).cast("double").alias("pred_hi"), F.lit("actual").alias("kind"))
     return actual.unionByName(f.withColumn("kind", F.lit("forecast")))
 
 
+def restore_raw(series: DataFrame, panel: DataFrame) -> DataFrame:
+    """``series`` with the panel's own values in place of the smoothed ones on actual months."""
+    raw = panel.select("zip", "report_date", *[F.col(m).cast("double").alias(m) for m in SMOOTHED]).unpivot(
+        ["zip", "report_date"], list(SMOOTHED), "metric", "_raw"
+    )
+    smoothed = (F.col("kind") == "actual") & F.col("metric").isin(*SMOOTHED)
+    return series.join(raw, [*KEYS, "report_date"], "left").withColumn(
+        "value", F.when(smoothed, F.col("_raw")).otherwise(F.col("value"))
+    ).select(*series.columns)
+
+
 def with_derived(series: DataFrame) -> DataFrame:
     """Adds months supply (active over the trailing six-month mean of sales) and price change on the year.
 
@@ -139,12 +143,12 @@ def snapshots(series: DataFrame, last_actual: date) -> DataFrame:
         "change", F.col("value") - F.max("value").over(w12)
     )
     label = (
-        F.when(F.col("report_date") == F.lit(ago), "prev_12_mths")
+        F.when(F.col("report_date") == F.lit(ago), "year_ago")
         .when(F.col("report_date") == F.lit(last_actual), "current")
         .when(F.col("report_date") == F.lit(ahead), "forecast")
     )
     picked = s.withColumn("time_label", label).where(F.col("time_label").isNotNull())
-    return picked.groupBy(*KEYS).pivot("time_label", ["prev_12_mths", "current", "forecast"]).agg(
+    return picked.groupBy(*KEYS).pivot("time_label", ["year_ago", "current", "forecast"]).agg(
         F.first("value").alias("value"), F.first("change").alias("change")
     )
 
@@ -175,6 +179,8 @@ def labels(snap: DataFrame) -> DataFrame:
         return (
             F.when(F.col("metric") == "price_yoy", F.concat_ws(" ", rp.signed_text(v * 100, 0),
                                                               F.concat(F.lit("("), rp.signed_text(c * 100, 1, " pts"), F.lit(")"))))
+            .when(F.col("metric") == "median_price", F.concat_ws(" ", rp.thousands_text(v),
+                                                                 F.concat(F.lit("("), rp.signed_text(c / 1000, 0, "K YoY"), F.lit(")"))))
             .when(F.col("metric") == "index", F.concat_ws(" ", rp.index_label(v),
                                                           F.concat(F.lit("("), rp.signed_text(c, 0, " YoY"), F.lit(")"))))
             .when(F.col("metric") == "median_days_listed", F.concat_ws(" ", F.format_number(v, 0),
@@ -183,7 +189,7 @@ def labels(snap: DataFrame) -> DataFrame:
                                    F.concat(F.lit("("), rp.signed_text(c, 1, " Months YoY"), F.lit(")"))))
         )
 
-    return snap.select(*KEYS, *[text(p).alias(f"{p}_label") for p in ("prev_12_mths", "current", "forecast")])
+    return snap.select(*KEYS, *[text(p).alias(f"{p}_label") for p in ("year_ago", "current", "forecast")])
 
 
 def _tables(spark: SparkSession, root: str, as_of: date, zips: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -197,8 +203,10 @@ def _tables(spark: SparkSession, root: str, as_of: date, zips: DataFrame | None
     zm = rp.zip_markets(read_table(spark, root, "status_events").select("zip", "cbsa_id"))
     from casaflow.operators import index as ix
 
-    trained = ix.train_index(ix.training_rows(ix._factors(spark, root, as_of)))
+    trained = ix.train_index(ix.training_rows(ix._factors(spark, root, as_of), as_of))
     series = series.unionByName(zip_index(series, zm, trained["stats"], trained["models"]))
+    # Price change and index are scored on smoothed values; reports show the raw ones.
+    series = restore_raw(series, panel)
     _, last_actual = panel_months(as_of)
     snap = snapshots(series, last_actual)
     return {"series": series, "snapshots": snap, "heat": heat(snap, zm), "labels": labels(snap), "zip_market": zm}

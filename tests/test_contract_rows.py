@@ -1,11 +1,13 @@
-"""Hand-built rows at the edges of queries: markets without sales or recent events, split ids, row audits."""
+"""Hand-built rows at the edges of queries: quiet markets, split ids, audits, volume floors, training windows."""
 
 from datetime import date, datetime
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from casaflow.operators import history, panel, series
-from casaflow.plans import refresh
+from casaflow.operators import evaluate, history, index, indicators, panel, series
+from casaflow.plans import market_forecasts, market_panel, refresh, zip_reports
 
 AS_OF = date(2025, 8, 20)
 
@@ -49,3 +51,112 @@ def test_stage_is_dropped_only_when_the_audit_passes(spark, tmp_path):
         stage = tmp_path / name
         got = refresh.audit_stage(spark, spark.range(3), str(stage), min_rows).collect()
         assert [tuple(r) for r in got] == [(3, passed)] and stage.exists() != passed
+
+
+def test_months_below_the_floor_are_hidden_but_still_count_for_supply(spark):
+    # Made-up ZIP: six sales a month from January, but four in May; ten listings stay active throughout.
+    rows = [(f"s{m}-{i}", "sale", date(2025, m, 5), date(2099, 12, 31), 500_000)
+            for m in range(1, 8) for i in range(4 if m == 5 else 6)]
+    rows += [(f"a{i}", "active", date(2025, 1, 2), date(2099, 12, 31), 400_000 + i) for i in range(10)]
+    fact = spark.createDataFrame(
+        rows, "list_id string, status string, status_date date, next_status_date date, list_price int"
+    ).select(
+        "*", F.lit("a").alias("feed"), F.col("list_id").alias("property_id"), F.col("status_date").alias("list_date"),
+        F.lit(False).alias("is_first_listing"), F.lit(500_000).alias("sale_price"), F.lit(None).cast("int").alias("dom"),
+        F.lit(1).alias("cbsa_code"), F.lit("Single Family").alias("property_class"), F.lit(3).alias("bedrooms"),
+        F.lit(1000).alias("sqft"), F.lit(6001).alias("county_fips"), F.lit("12345").alias("zip"),
+    )
+    got = {r.report_date: r for r in market_panel.metric_panel(fact, AS_OF).where("region_type = 'zip'").collect()}
+    assert date(2025, 5, 31) not in got and len(got) == 6
+    july = got[date(2025, 7, 31)]
+    assert july.months_supply == pytest.approx(10 / (34 / 6))
+    assert (july.median_list_price, july.median_list_ppsf, july.median_days_listed) == (400_004, 400, 210)
+    assert not july.complete
+
+
+def _factors(spark, markets=120):
+    # Made-up factors: market m sells m + 3 homes in July 2025; market 1 also has a month from 2017.
+    rows = [(m, date(2025, 7, 31), m + 3, 5, 30.0 + m % 7, 3.0 + m % 5, 1.0, 0.01 * (m % 3)) for m in range(1, markets + 1)]
+    rows.append((1, date(2017, 9, 30), 50, 5, 30.0, 3.0, 1.0, 0.0))
+    return spark.createDataFrame(
+        rows, "cbsa_code int, report_date date, sales long, pendings long, dom double, supply double, ratio double, yoy double")
+
+
+def test_index_learns_from_the_last_84_months_and_pools_the_100_largest_markets(spark):
+    rows = index.training_rows(_factors(spark), AS_OF)
+    assert rows.count() == 120
+    stats = {r.cbsa_code: r for r in index.factor_stats(rows).where("cbsa_code IN (0, 1)").collect()}
+    assert stats[0].n == 100 and stats[1].n == 1
+    assert stats[0].dom_mean == pytest.approx(np.mean([30.0 + m % 7 for m in range(21, 121)]))
+
+
+def test_centroids_return_to_the_units_of_their_own_market(spark):
+    stats = spark.createDataFrame(
+        [(code, 9, *(v for _ in range(4) for v in (10.0 * code, 2.0))) for code in (0, 5)],
+        "cbsa_code int, n long, " + ", ".join(f"{f}_mean double, {f}_std double" for f in index.FACTORS))
+    clusters = spark.createDataFrame([(5, "dom", 1, 5.5, 1.5, None, None, None)],
+                                     "cbsa_code int, fit string, cluster int, cluster_score double, "
+                                     "c_dom double, c_supply double, c_ratio double, c_yoy double")
+    models = spark.createDataFrame([(5, 1.0, 3.0, 0.0, 0.0)],
+                                   "cbsa_code int, w_dom double, w_supply double, w_ratio double, w_yoy double")
+    shares, centroids = index.explain(models, clusters, stats)
+    assert [(r.dom, r.supply) for r in centroids.collect()] == [(50.0 - 1.5 * 2.0, None)]
+    assert shares.collect()[0].share_supply == 0.75
+
+
+def test_convex_weights_beat_a_fine_grid():
+    rng = np.random.default_rng(3)
+    errors = rng.standard_normal((12, 3)) + np.array([0.5, -0.7, 0.2])
+    w = evaluate.convex_weights(errors)
+    grid = [np.array([a, b, 1 - a - b]) for a in np.linspace(0, 1, 101) for b in np.linspace(0, 1 - a, 101)]
+    assert w.min() >= 0 and w.sum() == pytest.approx(1)
+    assert ((errors @ w) ** 2).sum() <= min(((errors @ g) ** 2).sum() for g in grid) + 1e-9
+
+
+def test_stacking_uses_every_model_and_keeps_rows_that_one_of_them_lacks(spark):
+    # Made-up forecasts of 24 months by eight models, of which m7 alone is exact; m0 lacks the last month.
+    rng = np.random.default_rng(4)
+    rows = []
+    for month in range(24):
+        actual = float(100 + 10 * rng.random())
+        day = date(2023 + month // 12, month % 12 + 1, 28)
+        rows += [("p", "s", "sales", f"m{k}", day, actual, actual if k == 7 else actual * float(1 + 0.3 * rng.random()))
+                 for k in range(8) if (k, month) != (0, 23)]
+    preds = spark.createDataFrame(
+        rows, "panel string, series_key string, metric string, model string, report_date date, actual double, pred double")
+    got = evaluate.stack(preds).groupBy("method").agg(
+        F.count("pred").alias("n"), F.max(F.abs(F.col("pred") / F.col("actual") - 1)).alias("error")).collect()
+    assert {r.method: r.n for r in got} == dict.fromkeys(
+        ("subset_average", "stepwise", "ridge", "elastic_net_cv", "principal_components"), 24)
+    assert {r.method: r.error for r in got}["stepwise"] < 1e-6
+
+
+def test_wide_export_has_every_month_and_the_horizon(spark):
+    rows = [(1, "market", "all", "sales", day, 1.0 * i) for i, day in
+            enumerate([date(2019, 8, 31), date(2025, 7, 31), date(2025, 8, 31), date(2026, 7, 31)], 1)]
+    long = spark.createDataFrame(
+        rows, "cbsa_code int, region_type string, region string, metric string, report_date date, value double")
+    wide = market_forecasts.to_wide(long, date(2025, 7, 31)).collect()[0].asDict()
+    assert len(wide) == 4 + 72 + 12
+    assert [wide[c] for c in ("2019_08", "2025_07", "2025_08_h1", "2026_07_h12")] == [1.0, 2.0, 3.0, 4.0]
+    assert market_forecasts.by_segment(long).where("all = 3.0").count() == 1
+
+
+def test_raw_values_replace_smoothed_ones_on_actual_months_only(spark):
+    month, ahead = date(2025, 7, 31), date(2025, 8, 31)
+    smoothed = spark.createDataFrame(
+        [("12345", "median_price", month, 95.0, "actual"), ("12345", "median_price", ahead, 97.0, "forecast"),
+         ("12345", "price_yoy", month, 0.1, "actual")],
+        "zip string, metric string, report_date date, value double, kind string")
+    raw = spark.createDataFrame([("12345", month, 100, 20, 1.0)],
+                                "zip string, report_date date, median_price int, median_days_listed int, sale_to_ask double")
+    got = {(r.metric, r.kind): r.value for r in zip_reports.restore_raw(smoothed, raw).collect()}
+    assert got == {("median_price", "actual"): 100.0, ("median_price", "forecast"): 97.0, ("price_yoy", "actual"): 0.1}
+
+
+def test_national_tables_keep_all_answers_and_tell_forecasts(spark, data_root):
+    got = indicators.national_indicator_tables(spark, data_root)
+    shares = got.where("source = 'survey_shares'")
+    assert shares.count() == 3 * indicators.survey_answer_shares(spark, data_root).count()
+    assert {r.kind for r in got.where("source = 'quarterly_indicators'").select("kind").distinct().collect()} == {
+        "actual", "forecast"}
