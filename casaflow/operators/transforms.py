@@ -104,7 +104,7 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], ties: str =
     return df.withColumn(name, r + (F.count(F.lit(1)).over(same) - 1) / 2.0)
 
 
-def restrict_to(df: DataFrame, keys: DataFrame, on: list[str], small: bool = True) -> DataFrame:
+def restrict_to(df: DataFrame, keys: DataFrame, on: list[str], small: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``on`` values appear in ``keys`` (a semi-join).
 
     ``small`` broadcasts the distinct keys; pass it only for key sets with a
