@@ -1,20 +1,19 @@
-"""Near-duplicate detection with a chosen-path set similarity join.
+"""Near-duplicate detection with a set similarity join.
 
 A document is the set of its word shingles. Two documents are linked when the
 Jaccard similarity of their sets reaches a threshold; a component is everything that
 links connect.
 
-Each set has minwise tokens: for each of ``TOKENS`` ranges of the hash space, its
-smallest shingle hash there. A tree node holds the documents that agree on the tokens
-chosen on the way to it. A node of up to ``NODE_DOCS`` documents is compared
-exhaustively, on full sets, and answers with a star: every linked document and the
-smallest id of its group, never pairs. A larger node branches by further tokens, chosen
-from the path alone. Independent trees repeat this until a link is missed with no more
-than the stated chance. Nodes of different trees with the same documents are compared once.
+Each of several trees deals the sets into nodes by ``LEVELS`` minwise hashes of its own,
+so often that a linked pair shares a node with the stated chance. A node of up to
+``NODE_DOCS`` documents is compared exhaustively, on full sets, and answers with a star:
+every linked document and the smallest id of its group, never pairs. Nodes of different
+trees with the same documents are compared once. Equal sets are one document to the
+trees, so exact copies cost nothing.
 
-Equal sets are one document to the trees, so exact copies cost nothing. A node that
-``MAX_LEVELS`` tokens can't split holds documents that are nearly all alike. It is dealt
-into blocks of bounded size that share some pivot documents, which connect the blocks.
+Documents of larger nodes share a template or are copies of each other. Blocks with some
+common pivot documents connect most copies cheaply. An exact prefix join then finds every
+link that is left between them: linked sets have one of their rarest shingles in common.
 
 Defined results for odd input: a null, empty or blank text has an empty set and is
 linked with nothing; a text with fewer words than a shingle is one shingle; rows that
@@ -25,7 +24,7 @@ id. Only the id and text columns are read.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,14 +34,14 @@ from pyspark.sql import functions as F
 
 from casaflow.llm.text import cut_lineage, key_bitmaps, read_table, where_in_bitmaps
 
-TOKENS = 64
-FIRST_LEVELS = 3
-MAX_LEVELS = 24
+LEVELS = 3
 NODE_DOCS = 1_000
 #: Shingles of all documents of a node; bounds the memory of a comparison.
 NODE_SHINGLES = 1_000_000
 PIVOTS = 32
-SKETCH = "struct<n:long,set_a:long,set_b:long,nodes:array<long>,tokens:array<int>>"
+#: Shingle frequencies are counted in 2 ** SLOT_BITS slots. They only order shingles, so shared slots do no harm.
+SLOT_BITS = 18
+SKETCH = "struct<n:long,set_a:long,set_b:long,nodes:array<long>>"
 
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
@@ -77,13 +76,27 @@ class Shingler:
 
 
 def trees_needed(similarity: float, recall: float) -> int:
-    """Trees so that a pair at the threshold shares a first node in one of them with chance ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**FIRST_LEVELS))
+    """Trees so that a pair at the threshold shares a node in one of them with chance ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**LEVELS))
+
+
+def tree_nodes(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The node of a set in each tree. Every level of every tree has its own minwise hash, so trees are
+    independent for sets of any size."""
+    parts = np.split(found, range(10_000, len(found), 10_000))
+    tokens = np.min([np.multiply.outer(factors, part).min(-1) for part in parts], axis=0)
+    nodes = np.arange(len(factors), dtype=np.uint64)
+    for level in range(LEVELS):
+        nodes = mix(nodes + tokens[:, level])
+    return nodes
+
+
+def tree_factors(trees: int) -> np.ndarray:
+    return np.random.default_rng(11).integers(0, 1 << 64, (trees, LEVELS), np.uint64) | np.uint64(1)
 
 
 def _sketcher(width: int, trees: int):
-    bounds = np.arange(TOKENS, dtype=np.uint64) << np.uint64(64 - int(math.log2(TOKENS)))
-    chosen = np.random.default_rng(11).permuted(np.tile(np.arange(TOKENS), (trees, 1)), axis=1)[:, :FIRST_LEVELS]
+    factors = tree_factors(trees)
 
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(width)
@@ -92,72 +105,36 @@ def _sketcher(width: int, trees: int):
             for text in texts:
                 found = shingles(text)
                 if not len(found):
-                    rows.append((0, 0, 0, [], []))
+                    rows.append((0, 0, 0, []))
                     continue
-                # The smallest hash of each range; an empty range takes that of the next one.
-                tokens = mix(found[np.searchsorted(found, bounds) % len(found)])
-                nodes = np.arange(trees, dtype=np.uint64)
-                for level in range(FIRST_LEVELS):
-                    nodes = mix(nodes + tokens[chosen[:, level]])
                 a, b = np.bitwise_xor.reduce(found), np.bitwise_xor.reduce(mix(found))
-                rows.append((len(found), *np.array([a, b]).view(np.int64).tolist(), nodes.view(np.int64),
-                             (tokens >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-            yield pd.DataFrame(rows, columns=["n", "set_a", "set_b", "nodes", "tokens"])
+                rows.append((len(found), *np.array([a, b]).view(np.int64).tolist(), tree_nodes(found, factors).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["n", "set_a", "set_b", "nodes"])
 
     return F.pandas_udf(sketch, SKETCH)
 
 
-def _brancher(similarity: float):
-    """Child nodes of a document in a node: one, or two so often that a pair at the threshold
-    meets again in one child on average."""
-
-    def branch(nodes: pd.Series, tokens: pd.Series) -> pd.Series:
-        node = nodes.to_numpy(np.int64).view(np.uint64)
-        values = np.stack(tokens.to_numpy()).astype(np.int64).view(np.uint64) if len(nodes) else np.zeros((0, TOKENS), np.uint64)
-        rows, children = np.arange(len(node)), []
-        for salt in (1, 2):
-            path = mix(node + np.uint64(salt))
-            children.append(mix(path + values[rows, (path % np.uint64(TOKENS)).astype(int)]).view(np.int64))
-        twice = (mix(node) >> np.uint64(11)).astype(float) / 2**53 < 1 / similarity - 1
-        return pd.Series([[a, b] if both else [a] for a, b, both in zip(*children, twice, strict=True)])
-
-    return F.pandas_udf(branch, "array<long>")
-
-
-def _nodes_to_compare(heads: DataFrame, similarity: float) -> DataFrame:
-    """``id, node`` for nodes of at least two documents, each of bounded size."""
-    level = heads.select("id", "n", F.explode("nodes").alias("node"))
-    ready = []
-    for depth in range(FIRST_LEVELS, MAX_LEVELS + 1):
-        sizes = cut_lineage(
-            level.groupBy("node").agg(
-                F.count("*").alias("docs"), F.sum("n").alias("shingles"),
-                F.bit_xor(F.xxhash64("id")).alias("who"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("who2"),
-            ).where("docs > 1")
-        )
-        fits = (F.col("docs") <= NODE_DOCS) & ((F.col("shingles") <= NODE_SHINGLES) | (F.col("docs") == 2))
-        small = sizes.where(fits).groupBy("docs", "who", "who2").agg(F.min("node").alias("node")).select("node")
-        ready.append(level.join(small, "node").select("id", "node"))
-        large = sizes.where(~fits)
-        if large.isEmpty():
-            break
-        level = level.join(large.select("node", "docs", "shingles"), "node")
-        if depth == MAX_LEVELS:
-            ready.append(_blocks(level))
-            break
-        children = _brancher(similarity)("node", "tokens")
-        level = cut_lineage(
-            level.select("id", "n", "node").join(heads.select("id", "tokens"), "id")
-            .select("id", "n", F.explode(children).alias("node")).distinct()
-        )
-    nodes = ready[0]
-    for more in ready[1:]:
-        nodes = nodes.unionByName(more)
-    return nodes
+def _fits() -> Column:
+    return (F.col("docs") <= NODE_DOCS) & ((F.col("shingles") <= NODE_SHINGLES) | (F.col("docs") == 2))
+
+
+def _tree_nodes(heads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``id, node`` for nodes of at least two documents that can be compared, and for the larger ones
+    with their ``docs`` and ``shingles``."""
+    nodes = heads.select("id", "n", F.explode("nodes").alias("node"))
+    sizes = cut_lineage(
+        nodes.groupBy("node").agg(
+            F.count("*").alias("docs"), F.sum("n").alias("shingles"),
+            F.bit_xor(F.xxhash64("id")).alias("who"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("who2"),
+        ).where("docs > 1")
+    )
+    small = sizes.where(_fits()).groupBy("docs", "who", "who2").agg(F.min("node").alias("node")).select("node")
+    large = sizes.where(~_fits()).select("node", "docs", "shingles")
+    return nodes.join(small, "node").select("id", "node"), nodes.join(large, "node").drop("n")
 
 
 def _blocks(level: DataFrame) -> DataFrame:
-    """Deals nodes that don't split into blocks; about ``PIVOTS`` documents of a node are in all of them."""
+    """Deals large nodes into blocks; about ``PIVOTS`` documents of a node are in all of them."""
     blocks = F.ceil(F.greatest(F.col("docs") * 2 / NODE_DOCS, F.col("shingles") * 2 / NODE_SHINGLES)).cast("int")
     place = F.xxhash64("id", "node")
     everywhere = F.pmod(place, F.greatest(F.col("docs") / PIVOTS, F.lit(1)).cast("long")) == 0
@@ -165,6 +142,83 @@ def _blocks(level: DataFrame) -> DataFrame:
     return level.select("id", "node", F.explode(mine).alias("block")).select("id", F.xxhash64("node", "block").alias("node"))
 
 
+def _shingle_order(texts: DataFrame, width: int) -> np.ndarray:
+    """The rank of each slot of shingles, rarest first."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingles, uses = Shingler(width), np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(uses, (shingles(text) >> np.uint64(64 - SLOT_BITS)).astype(int), 1)
+        slots = np.flatnonzero(uses)
+        yield pd.DataFrame({"slot": slots, "uses": uses[slots]})
+
+    counts = texts.select("text").mapInPandas(count, "slot long, uses long").groupBy("slot").agg(F.sum("uses").alias("uses")).toPandas()
+    uses = np.zeros(1 << SLOT_BITS, np.int64)
+    uses[counts["slot"]] = counts["uses"]
+    rank = np.empty(len(uses), np.int32)
+    rank[np.argsort(uses, kind="stable")] = np.arange(len(uses), dtype=np.int32)
+    return rank
+
+
+def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``id, n, token, inner``: the rarest shingles of each set, as many as linked sets need to have one in common.
+
+    Shingles before the first common one are in one set only. Both sets together can't have more of them than
+    a share of their sizes, so at least one set has the common shingle in its ``inner``, shorter part."""
+    rank = _shingle_order(texts, width)
+
+    def rarest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        shingles = Shingler(width)
+        for batch in batches:
+            found = [shingles(text) for text in batch]
+            orders = [np.argsort(rank[(f >> np.uint64(64 - SLOT_BITS)).astype(int)], kind="stable") for f in found]
+            yield pd.Series([f[o[: len(f) * (100 - percent) // 100 + 1]].view(np.int64) for f, o in zip(found, orders, strict=True)])
+
+    tokens = F.pandas_udf(rarest, "array<long>")(F.col("text"))
+    inner = F.col("pos") * (100 + percent) <= F.col("n") * (100 - percent)
+    return texts.select("id", "n", F.posexplode(tokens).alias("pos", "token")).select("id", "n", "token", inner.cast("int").alias("inner"))
+
+
+def _unsettled(prefixes: DataFrame) -> DataFrame:
+    """``id, node``: nodes of bounded size in which all documents meet that share a token and may be linked,
+    but have different roots so far.
+
+    Of such a pair one is inner, and one is outside the token's largest component. The smaller of these two
+    groups are the hubs, and only pairs with a hub are brought together."""
+    parts = prefixes.groupBy("token", "root").agg(
+        F.count("*").alias("docs"), F.sum("n").alias("shingles"), F.sum("inner").alias("inners"),
+        F.bit_xor(F.xxhash64("id", "inner")).alias("who"), F.bit_xor(F.xxhash64("inner", "id")).alias("who2"),
+    )
+    tokens = parts.groupBy("token").agg(
+        F.count("*").alias("roots"), F.max(F.struct("docs", "root")).alias("most"),
+        *(F.sum(c).alias(c) for c in ("docs", "shingles", "inners")), *(F.bit_xor(c).alias(c) for c in ("who", "who2")),
+    ).where("roots > 1 AND inners > 0")
+    others = F.col("docs") - F.col("most.docs")
+
+    def blocks(docs: Column) -> Column:
+        share = F.greatest(F.lit(2 / NODE_DOCS), F.col("shingles") / F.col("docs") * 2 / NODE_SHINGLES)
+        return F.when(_fits(), 1).otherwise(F.ceil(docs * share)).cast("int")
+
+    plans = tokens.select(
+        "who", "who2", F.struct(
+            "token", F.col("most.root").alias("most"), (F.col("inners") <= others).alias("by_inner"),
+            blocks(F.least("inners", others)).alias("hub_blocks"), blocks(F.col("docs")).alias("blocks"),
+        ).alias("plan"),
+    ).groupBy("who", "who2").agg(F.min("plan").alias("plan")).select("plan.*")
+    hub = F.when(F.col("by_inner"), F.col("inner") == 1).otherwise(F.col("root") != F.col("most"))
+    mine, mine_as_hub = F.pmod(F.xxhash64("id", "token"), "blocks"), F.pmod(F.xxhash64("token", "id"), "hub_blocks")
+
+    def every(count: str, node: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), lambda i: node(i.cast("long")))
+
+    nodes = F.concat(
+        every("hub_blocks", lambda i: F.xxhash64("token", i, mine)),
+        F.when(hub, every("blocks", lambda i: F.xxhash64("token", mine_as_hub, i))).otherwise(F.array().cast("array<long>")),
+    )
+    return prefixes.join(plans, "token").select("id", F.explode(nodes).alias("node"))
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the index of the first set that links connect it with. Exhaustive, on full sets."""
     sizes = np.array([len(s) for s in sets])
@@ -261,18 +315,30 @@ def near_groups(
     sketches = cut_lineage(texts.select("doc", "row", sketch.alias("s")).select("doc", "row", "s.*"))
     # From here a set stands for all documents that have it; its first hash is its id.
     sets = sketches.where("n > 0").groupBy("set_a", "set_b").agg(
-        F.min(F.struct("doc", "row", "n", "nodes", "tokens")).alias("head")
+        F.min(F.struct("doc", "row", "n", "nodes")).alias("head")
     )
     heads = cut_lineage(sets.select(F.col("set_a").alias("id"), "head.*"))
 
-    nodes = cut_lineage(_nodes_to_compare(heads, similarity).groupBy("id").agg(F.collect_set("node").alias("nodes")))
-    wanted = cut_lineage(nodes.join(heads.select("id", "row"), "id").withColumnRenamed("row", "key"))
-    candidates = where_in_bitmaps(texts.select(F.col("row").alias("key"), "text"), "key", key_bitmaps(wanted, "key"))
-    together = (
-        candidates.join(wanted, "key").select("id", "text", F.explode("nodes").alias("node"))
-        .repartition("node").sortWithinPartitions("node")
-    )
-    roots = connected_components(together.mapInPandas(_comparer(width, percent), "a long, b long").where("a != b"))
+    def text_of(some: DataFrame) -> DataFrame:
+        wanted = cut_lineage(some.join(heads.select("id", "n", "row"), "id").withColumnRenamed("row", "key"))
+        candidates = where_in_bitmaps(texts.select(F.col("row").alias("key"), "text"), "key", key_bitmaps(wanted, "key"))
+        return candidates.join(wanted, "key").drop("key")
+
+    def links(nodes: DataFrame) -> DataFrame:
+        together = text_of(nodes.groupBy("id").agg(F.collect_set("node").alias("nodes"))).select("id", "text", F.explode("nodes").alias("node"))
+        together = together.repartition("node").sortWithinPartitions("node")
+        return together.mapInPandas(_comparer(width, percent), "a long, b long").where("a != b")
+
+    small, large = _tree_nodes(heads)
+    large = cut_lineage(large)
+    if large.isEmpty():
+        roots = connected_components(links(small))
+    else:
+        roots = connected_components(links(small.union(_blocks(large))))
+        crowd = cut_lineage(text_of(large.select("id").distinct()).dropDuplicates(["id"]))
+        prefixes = _prefixes(crowd, width, percent).join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        more = links(_unsettled(cut_lineage(prefixes)))
+        roots = connected_components(roots.toDF("a", "b").union(more))
 
     rooted = heads.select("id", F.struct("doc", "row").alias("first")).join(roots, "id", "left").withColumn(
         "root", F.coalesce("root", "id")

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from casaflow.llm import near_dedup
 from casaflow.llm.near_dedup import Shingler, connected_components, drop_near_copies, near_duplicates, near_groups
 from tests.llm.helpers import documents, folder, texts
 
@@ -50,6 +51,17 @@ def test_large_group_of_changed_copies_and_odd_texts(spark):
     assert {tuple(r)[:3] for r in near_groups(docs, width=5, percent=80).collect()} == brute(rows, 5, 80)
 
 
+def test_pairs_at_the_threshold_among_texts_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_DOCS", 20)  # far fewer than share the template
+    template, rows = [f"t{i}" for i in range(160)], []
+    for i in range(600):  # 165 of 205 words in common within a pair, 160 of 210 otherwise
+        for j in (0, 1):
+            own = [f"p{i}x{k}" for k in range(5)] + [f"d{i}x{j}x{k}" for k in range(20)]
+            rows.append((2 * i + j, " ".join(template + own)))
+    groups = near_groups(documents(spark, rows), width=1, percent=80).collect()
+    assert {(r.doc_id, r.component_id) for r in groups} == {(i, i - i % 2) for i in range(1200)}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text), (1, text + " end"), (1, "another text under the same id"), (None, text), (7, None), (8, ""), (3, text)]
