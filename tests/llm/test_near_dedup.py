@@ -62,6 +62,18 @@ def test_pairs_at_the_threshold_among_texts_of_one_template(spark, monkeypatch):
     assert {(r.doc_id, r.component_id) for r in groups} == {(i, i - i % 2) for i in range(1200)}
 
 
+def test_edited_copies_that_are_similar_only_to_their_original(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_DOCS", 20)
+    rng = random.Random(4)
+    original = [f"w{i}" for i in range(185)]
+    rows = [(300, " ".join(original))]
+    for i in range(500):  # 167 of 203 words in common with the original, about 151 of 219 with each other
+        if i != 300:
+            rows.append((i, " ".join(rng.sample(original, 167) + [f"d{i}x{k}" for k in range(18)])))
+    groups = near_groups(documents(spark, rows), width=1, percent=80).collect()
+    assert {r.component_id for r in groups} == {0}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text), (1, text + " end"), (1, "another text under the same id"), (None, text), (7, None), (8, ""), (3, text)]
