@@ -74,6 +74,15 @@ def test_edited_copies_that_are_similar_only_to_their_original(spark, monkeypatc
     assert {r.component_id for r in groups} == {0}
 
 
+def test_short_texts_are_linked_as_reliably_as_long_ones(spark):
+    rows = []
+    for i in range(3000):  # 7 and 6 shingles
+        words = [f"w{i}x{k}" for k in range(9)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-1]))]
+    groups = near_groups(documents(spark, rows), width=3, percent=85).collect()
+    assert {(r.doc_id, r.component_id) for r in groups} == {(i, i - i % 2) for i in range(6000)}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text), (1, text + " end"), (1, "another text under the same id"), (None, text), (7, None), (8, ""), (3, text)]
