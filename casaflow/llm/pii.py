@@ -1,15 +1,15 @@
 """Personal data: patterns find protected entities, corpus co-occurrence finds the terms that give them away.
 
 Four patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Each value found is a protected entity. The words around its occurrences are then
+Each value found is a protected entity. The words of all texts that hold it are then
 weighed by what they disclose about it: the pointwise mutual information of word and
 entity, as a share of the entity's own information content (1: whoever reads the
 word knows the entity). Words at or above a threshold are protected as well, in all
 documents that hold the entity: they are generalised to ``[TERM]``, as entities are
 generalised to their kind.
 
-Occurrences with the same words around them count once, so copied documents prove
-nothing. Offsets are code points, the end is exclusive.
+All counts are of different texts, so copied documents neither prove nor hide
+anything. Offsets are code points, the end is exclusive.
 
 Defined results for odd input: a null text is empty and has no spans; repeated rows
 give repeated results; a null id is kept. Only the id and text columns are read.
@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from casaflow.llm.text import cut_lineage, read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Code points of text read on either side of an entity.
-CONTEXT_CHARS = 60
 WORD = r"\p{L}{3,}"
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -114,42 +112,41 @@ def _tagged(spans: dict[str, Column]) -> Column:
 
 
 def _entity_rows(rows: DataFrame) -> DataFrame:
-    """One row per entity occurrence, with the words before and after it."""
+    """``id, version, entity``, once for each entity of a row."""
     tagged = _tagged({kind: F.col("found")[kind] for kind in KINDS})
-    spans = rows.where("text IS NOT NULL").select("id", "version", "text", F.explode(tagged).alias("x"))
-    entity = F.concat_ws(":", "x.kind", F.lower("x.value"))
-    first = F.greatest(F.col("x.start") - CONTEXT_CHARS, F.lit(0))
-    before = F.substring("text", first + 1, F.col("x.start") - first)
-    after = F.substring("text", F.col("x.end") + 1, F.lit(CONTEXT_CHARS))
-    words = F.concat(  # a word cut off by the window's edge is left out
-        F.regexp_extract_all(before, F.lit(rf"(?<=[^\p{{L}}]){WORD}"), F.lit(0)),
-        F.regexp_extract_all(after, F.lit(rf"{WORD}(?=[^\p{{L}}])"), F.lit(0)),
-    )
-    return spans.select("id", "version", entity.alias("entity"), F.transform(words, F.lower).alias("words"))
+    entities = F.array_distinct(F.transform(tagged, lambda x: F.concat_ws(":", x["kind"], F.lower(x["value"]))))
+    return rows.where("text IS NOT NULL").select("id", "version", F.explode(entities).alias("entity"))
+
+
+def _words(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
 def disclosing_terms(
-    docs: DataFrame, entities: DataFrame, text_col: str = "text", min_contexts: int = 2, threshold: float = 0.8
+    docs: DataFrame, rows: DataFrame, text_col: str = "text", min_contexts: int = 2, threshold: float = 0.8
 ) -> DataFrame:
-    """``entity, term, disclosure`` for terms that give an entity away, from counts over all of ``docs``."""
-    contexts = entities.select("entity", "words").distinct()
-    seen = contexts.groupBy("entity").agg(F.count("*").alias("entity_count"))
+    """``entity, term, disclosure`` for terms that give an entity away, from counts over the different texts of
+    ``docs``. ``rows`` has the entities of each."""
+    held = _entity_rows(rows).select("version", "entity").distinct()
+    seen = held.groupBy("entity").agg(F.count("*").alias("entity_count")).where(F.col("entity_count") >= min_contexts)
+    entities = held.join(seen, "entity").groupBy("version").agg(F.collect_list("entity").alias("entities"))
     together = (
-        contexts.select("entity", F.explode(F.array_distinct("words")).alias("term"))
+        rows.where("text IS NOT NULL").select("version", "text").join(entities, "version").dropDuplicates(["version"])
+        .select(F.explode("entities").alias("entity"), _words("text").alias("words"))
+        .select("entity", F.explode("words").alias("term"))
         .groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= min_contexts)
     )
-    words = F.regexp_extract_all(F.lower(text_col), F.lit(WORD), F.lit(0))
+    texts = docs.select(F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
     counts = (
-        docs.select(F.explode(F.array_distinct(words)).alias("term"))
+        texts.dropDuplicates(["version"]).select(F.explode(_words("text")).alias("term"))
         .groupBy(F.xxhash64("term").alias("term_key")).agg(F.count("*").alias("term_count"))
     )
-    total = docs.agg(F.count("*").alias("total"))
-    ratio = F.least("both", "term_count") / F.col("term_count")
+    total = rows.select("version").distinct().agg(F.count("*").alias("total"))
     information = F.log2(F.col("total") / F.col("entity_count"))
     return (
         together.withColumn("term_key", F.xxhash64("term")).join(counts, "term_key").join(seen, "entity")
         .crossJoin(F.broadcast(total))
-        .withColumn("disclosure", F.try_divide(F.log2(ratio) + information, information))
+        .withColumn("disclosure", F.try_divide(F.log2(F.col("both") / F.col("term_count")) + information, information))
         .where(F.col("disclosure") >= threshold)
         .select("entity", "term", "disclosure")
     )
@@ -159,7 +156,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Per row of ``docs``: the id and arrays of spans ``email, ip, card, phone, term``."""
     rows = _with_entities(docs, id_col, text_col)
     entities = _entity_rows(rows)
-    terms = disclosing_terms(docs, entities, text_col, **limits)
+    terms = disclosing_terms(docs, rows, text_col, **limits)
     word_edge = r"(?i)(?<![\p{L}\p{N}._%+@-])(?:", r")(?![\p{L}\p{N}_%+@]|[.-][\p{L}\p{N}])"
     patterns = (
         entities.select("id", "version", "entity").distinct().join(terms, "entity")

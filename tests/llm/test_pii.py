@@ -67,5 +67,21 @@ def test_words_that_give_an_entity_away_are_protected(spark):
     assert all("Quillon" not in r.clean and "[EMAIL]" in r.clean and "ann@" not in r.clean and " the " in r.clean for r in clean)
 
 
+FILLER = [(i, f"filler number {'abcdefgh'[i % 8]} is the talk of the town today") for i in range(200)]
+
+
+def cleaned(spark, rows):
+    docs = documents(spark, FILLER + rows)
+    found = find_personal_data(docs).join(docs.distinct(), "doc_id").where("doc_id >= 200")
+    return [r[0] for r in found.select(sanitise(F.col("text"), {k: F.col(k) for k in (*KINDS, "term")})).collect()]
+
+
+def test_copied_documents_do_not_hide_a_name(spark):
+    rows = [(200, "the talk with Quillon at ann@home.example today")]
+    rows += [(201 + i, "the town is for Quillon or ann@home.example") for i in range(100)]
+    clean = cleaned(spark, rows)
+    assert len(clean) == 101 and all("[TERM]" in text and "Quillon" not in text for text in clean)
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
