@@ -83,5 +83,11 @@ def test_copied_documents_do_not_hide_a_name(spark):
     assert len(clean) == 101 and all("[TERM]" in text and "Quillon" not in text for text in clean)
 
 
+def test_a_name_far_from_the_address_is_protected(spark):
+    rows = [(200 + i, f"Quillon {'is the talk of the town today ' * (5 + i)} ann@home.example") for i in range(3)]
+    clean = cleaned(spark, rows)
+    assert len(clean) == 3 and all(text.startswith("[TERM] is the talk") for text in clean)
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
