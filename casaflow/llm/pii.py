@@ -157,7 +157,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = _with_entities(docs, id_col, text_col)
     entities = _entity_rows(rows)
     terms = disclosing_terms(docs, rows, text_col, **limits)
-    word_edge = r"(?i)(?<![\p{L}\p{N}._%+@-])(?:", r")(?![\p{L}\p{N}_%+@]|[.-][\p{L}\p{N}])"
+    word_edge = r"(?iu)(?<![\p{L}\p{N}._%+@-])(?:", r")(?![\p{L}\p{N}_%+@]|[.-][\p{L}\p{N}])"
     patterns = (
         entities.select("id", "version", "entity").distinct().join(terms, "entity")
         .groupBy("id", "version").agg(F.array_sort(F.collect_set("term")).alias("terms"))

@@ -89,5 +89,10 @@ def test_a_name_far_from_the_address_is_protected(spark):
     assert len(clean) == 3 and all(text.startswith("[TERM] is the talk") for text in clean)
 
 
+def test_capitalised_names_beyond_ascii_are_protected(spark):
+    rows = [(200 + i, f"the {word} of {name} at ann@home.example") for i, (word, name) in enumerate([("talk", "Élodie Жанна"), ("town", "Élodie Жанна")])]
+    assert sorted(cleaned(spark, rows)) == [f"the {word} of [TERM] [TERM] at [EMAIL]" for word in ("talk", "town")]
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
