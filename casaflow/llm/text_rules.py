@@ -4,7 +4,7 @@ The rules count words, symbols, repeated lines and words in repeated windows of
 text that passes them is then compared with a reference for its language, in two histograms:
 classes of characters, and the language's most common words with one bin for all others. The
 Jensen-Shannon distance (0: the same distribution, 1: nothing in common) must stay below a
-limit for each. Texts with few words are not compared, since their histograms say little.
+limit for each. Texts with few words aren't compared, since their histograms say little.
 
 References are counted over all documents. The ``LANGUAGES`` most frequent languages have one
 each, and all other documents share one, so the table of references is small enough to be
@@ -18,13 +18,13 @@ read.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casaflow.llm.text import cut_lineage, read_table
+from casaflow.llm.text import ASCII_SPACE, cut_lineage, read_table
 
-SPACE = r"[ \t-\r]"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
@@ -46,14 +46,21 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def repeated_words(words: Column, width: int = WINDOW) -> Column:
-    """How many words are in a window of ``width`` words that occurs at least twice."""
-    windows = F.when(F.size(words) > width, F.transform(
-        F.sequence(F.lit(1), F.size(words) - width + 1), lambda at: F.xxhash64(F.slice(words, at, width))
-    ))
+def _single_spaces(text: Column) -> Column:
+    """Every white space character as a space."""
+    return reduce(lambda out, character: F.replace(out, F.lit(character), F.lit(" ")), ASCII_SPACE[1:], text)
+
+
+def paired(values: Column, step: int) -> Column:
+    """A hash of each value with the one ``step`` places on, if there is one."""
+    return let(values, lambda x: F.transform(x, lambda a, i: F.xxhash64(a, F.get(x, i + step))))
+
+
+def repeated_words(words: Column) -> Column:
+    """How many words are in a window of ``WINDOW`` words that occurs at least twice."""
 
     def covered(starts: Column) -> Column:
-        ahead = F.transform(starts, lambda at, i: F.least(F.lit(width), F.coalesce(F.get(starts, i + 1) - at, F.lit(width))))
+        ahead = F.transform(starts, lambda at, i: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, i + 1) - at, F.lit(WINDOW))))
         return F.aggregate(ahead, F.lit(0), lambda total, n: total + n)
 
     def starts(found: Column) -> Column:
@@ -64,57 +71,53 @@ def repeated_words(words: Column, width: int = WINDOW) -> Column:
         found = F.array_sort(F.transform(hashes, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(let(found, starts), covered))
 
-    return F.coalesce(let(windows, count), F.lit(0)).cast("long")
+    windows = F.slice(paired(paired(paired(words, 1), 2), 4), F.lit(1), F.size(words) - WINDOW + 1)
+    return F.coalesce(F.when(F.size(words) > WINDOW, let(windows, count)), F.lit(0)).cast("long")
 
 
 def rule_counts(text: Column) -> Column:
-    """``struct<n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words>`` of a text."""
+    """``struct<n_words, n_symbols, n_dup_lines, n_repeat_words, characters>`` of a text."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
 
     def counts(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.length(F.regexp_replace(text, f"{SPACE}+", "")).cast("long").alias("word_chars"),
             (F.length(text) - F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
+            character_counts(text).alias("characters"),
         )
 
-    return let(F.array_remove(F.split(F.regexp_replace(text, f"{SPACE}+", " "), " "), ""), counts)
+    return let(F.array_remove(F.split(_single_spaces(text), " "), ""), counts)
 
 
 def character_counts(text: Column) -> Column:
     """How many characters of each class a text has."""
 
-    def step(state: Column, pattern: Column) -> Column:
-        def count(rest: Column) -> Column:
-            found = (F.length(state["rest"]) - F.length(rest)).cast("long")
-            return F.struct(rest.alias("rest"), F.concat(state["counts"], F.array(found)).alias("counts"))
-
-        return let(F.regexp_replace(state["rest"], pattern, ""), count)
-
-    start = F.struct(text.alias("rest"), F.array().cast("array<long>").alias("counts"))
-    return F.aggregate(F.array(*map(F.lit, CLASSES)), start, step, lambda state: state["counts"])
-
+    def count(rest: Column, found: list[Column]) -> Column:
+        if len(found) == len(CLASSES):
+            return F.array(*found)
+        left = F.regexp_replace(rest, CLASSES[len(found)], "")
+        return let(left, lambda x: count(x, [*found, (F.length(rest) - F.length(x)).cast("long")]))
 
-def _letters(text: Column) -> Column:
-    return F.lower(F.regexp_replace(text, r"[^\p{L} ]+", ""))
+    return count(text, [])
 
 
-def word_counts(text: Column, common: Column) -> Column:
-    """How often each common word occurs, then the number of all other words. Only letters count."""
+def word_counts(text: Column, n_words: Column, common: Column) -> Column:
+    """How often each common word occurs, then the number of all other words."""
 
-    def count(letters: Column) -> Column:
+    def count(known: Column) -> Column:
         def uses(word: Column) -> Column:
-            gone = F.octet_length(letters) - F.octet_length(F.replace(letters, F.concat(F.lit(" "), word, F.lit(" "))))
+            gone = F.octet_length(known) - F.octet_length(F.replace(known, F.concat(F.lit(" "), word, F.lit(" "))))
             return (gone / (F.octet_length(word) + 2)).cast("long")
 
-        words = F.regexp_count(letters, F.lit("[^ ]+")).cast("long")
-        return let(F.transform(common, uses), lambda found: F.concat(found, F.array(words - _total(found))))
+        return F.transform(common, uses)
 
-    spaced = F.concat(F.lit(" "), F.regexp_replace(text, f"{SPACE}+", "  "), F.lit(" "))
-    return let(_letters(spaced), count)
+    # Each word has a space of its own on both sides. One pass removes most of the text.
+    spaced = F.concat(F.lit(" "), F.replace(_single_spaces(F.lower(text)), F.lit(" "), F.lit("  ")), F.lit(" "))
+    others = F.concat(F.lit(r" (?!(?:\Q"), F.array_join(common, r"\E|\Q"), F.lit(r"\E) )[^ ]+ "))
+    return let(let(F.regexp_replace(spaced, others, ""), count), lambda found: F.concat(found, F.array(n_words - _total(found))))
 
 
 def _total(counts: Column) -> Column:
@@ -143,15 +146,15 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     texts = docs.where(F.col(text_col).isNotNull()).select(_listed(lang_col, languages), F.col(text_col).alias("text"))
 
     # Everything else is counted over the different words.
-    split = F.explode(F.split(F.regexp_replace("text", f"{SPACE}+", " "), " "))
+    split = F.explode(F.split(_single_spaces(F.col("text")), " "))
     written = cut_lineage(texts.select("lang", split.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")))
     counts = written.select("lang", "n", F.posexplode(character_counts(F.col("word"))).alias("class", "size"))
     characters = counts.groupBy("lang", "class").agg(F.sum(F.col("n") * F.col("size")).alias("n")).groupBy("lang").agg(
         F.array_sort(F.collect_list(F.struct("class", "n"))).alias("characters")
     )
-    uses = written.groupBy("lang", _letters(F.col("word")).alias("word")).agg(F.sum("n").alias("n")).where("word != ''")
+    uses = written.where("word != ''").groupBy("lang", F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
     by_use = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    top = uses.withColumn("rank", F.row_number().over(by_use)).where(F.col("rank") <= COMMON_WORDS).groupBy("lang").agg(
+    top = uses.where(~F.contains("word", F.lit("\\"))).withColumn("rank", F.row_number().over(by_use)).where(F.col("rank") <= COMMON_WORDS).groupBy("lang").agg(
         F.array_sort(F.collect_list(F.struct("rank", "word", "n"))).alias("top"), F.sum("n").alias("top_uses")
     )
     rest = F.array(F.col("total") - F.col("top_uses"))
@@ -176,15 +179,17 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     n_words, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
-    characters = divergence(character_counts(F.col("text")), F.col("characters"))
-    words = divergence(word_counts(F.col("text"), F.col("common")), F.col("words"))
+    compared = (n_words >= MIN_COMPARED) & ~failed
+    characters = divergence(F.col("counts.characters"), F.col("characters"))
+    words = divergence(word_counts(F.col("text"), n_words, F.col("common")), F.col("words"))
     far = (F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
     return (
         rows.join(F.broadcast(references), "lang", "left")
         .select(
-            F.col("id").alias(id_col), "counts.*", failed.alias("base_failed"),
-            F.when(n_words >= MIN_COMPARED, characters).alias("character_distance"),
-            F.when(n_words >= MIN_COMPARED, words).alias("word_distance"),
+            F.col("id").alias(id_col), "counts.n_words", _total(F.col("counts.characters")).alias("word_chars"),
+            "counts.n_symbols", "counts.n_dup_lines", "counts.n_repeat_words", failed.alias("base_failed"),
+            F.when(compared, characters).alias("character_distance"),
+            F.when(compared, words).alias("word_distance"),
         )
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
     )

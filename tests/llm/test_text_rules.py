@@ -59,7 +59,7 @@ def test_distances_from_the_language(spark):
     for i in (0, 7, 100):
         assert got[i].character_distance == pytest.approx(distance(count(rows[min(i, 40)][1]), everything))
 
-    plain_words = lambda t: [w for w in (re.sub(r"[\W\d_]+", "", w).lower() for w in words_of(t)) if w]
+    plain_words = lambda t: [w.lower() for w in words_of(t)]
     uses = Counter(w for t in english for w in plain_words(t))
     common = sorted(uses, key=lambda w: (-uses[w], w))[:30]
     fold = lambda words: Counter(w if w in common else "" for w in words)
