@@ -442,33 +442,31 @@ WHERE street_number IS NOT NULL AND regexp_matches(street_number, '^[0-9]') AND
 # ----------------------------------------------------------------- units
 
 def extract_unit_from_address(address, unit, street_number, street_name, parts):
-    """Unit of a feed A row: the unit column, else found in the free-text address.
+    """Unit of a feed A row: the unit column, else found among the words of the free-text address.
 
-    Inside the street part of the address (before the first comma) the unit
-    is the token after '#', else the token after the word 'unit'; else, when
-    the address holds the street name and number, its last token if that
-    starts with a digit, is a single letter or starts letter-digit. A last
-    token equal to another address part or to n, s, e or w is rejected.
+    Only the street part of the address counts (before the first comma). The unit is the word after the last
+    ``#``, else after the last word ``unit``; else, when the address holds the street name and number, the last
+    word if it starts with a digit, is a single letter or starts letter-digit. A last word equal to another
+    address part or to n, s, e or w is rejected.
     """
-    street = F.lower(F.substring_index(address, ",", 1))
-
-    def token_after(marker: str):
-        rest = F.ltrim(F.substring_index(street, marker, -1))
-        return F.regexp_replace(F.substring_index(rest, " ", 1), "[^0-9a-z]", "")
-
-    last = F.regexp_replace(F.substring_index(F.trim(street), " ", -1), "[^0-9a-z]", "")
-    holds_street = (F.instr(F.lower(address), F.lower(street_name)) > 0) & (F.instr(address, street_number) > 0)
-    shaped = last.rlike("^[0-9]") | last.rlike("^[a-z]$") | last.rlike("^[a-z][0-9]")
-    rejected = last.isin("n", "s", "e", "w")
-    for p in parts:
-        rejected = rejected | F.coalesce(last == F.lower(p), F.lit(False))
-    found = (
-        F.when(street.contains("#"), token_after("#"))
-        .when(street.rlike(r"\bunit\b"), token_after("unit"))
-        .when(F.coalesce(holds_street, F.lit(False)) & shaped & ~rejected, last)
-    )
+    street = F.regexp_replace(F.lower(F.substring_index(address, ",", 1)), "#", " # ")
+    words = F.transform(F.split(street, r"\s+"), lambda word: F.regexp_replace(word, "[^0-9a-z#]", ""))
+    backwards = F.reverse(F.filter(words, lambda word: word != ""))
+
+    def found_in(words):
+        def after(marker: str):
+            return F.get(words, (F.array_position(words, marker) - 2).cast("int"))
+
+        last = F.get(words, 0)
+        shaped = last.rlike("^[0-9]") | last.rlike("^[a-z]$") | last.rlike("^[a-z][0-9]")
+        rejected = last.isin("n", "s", "e", "w")
+        for part in parts:
+            rejected = rejected | F.coalesce(last == F.lower(part), F.lit(False))
+        return F.coalesce(after("#"), after("unit"), F.when(holds_street & shaped & ~rejected, last))
+
+    holds_street = F.contains(F.lower(address), F.lower(street_name)) & F.contains(address, street_number)
     explicit = F.nullif(F.trim(unit), F.lit(""))
-    return F.coalesce(explicit, F.nullif(found, F.lit("")))
+    return F.coalesce(explicit, F.transform(F.array(backwards), found_in)[0])
 
 
 def extract_unit(spark: SparkSession, root: str) -> DataFrame:

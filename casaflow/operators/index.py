@@ -36,10 +36,7 @@ from pyspark.sql import functions as F
 
 from casaflow import DEFAULT_AS_OF
 from casaflow.functions.dates import month_index, month_index_of, panel_months
-from casaflow.operators.events import feed_a_events
-from casaflow.operators.panel import month_summary, pending_metrics, price_yoy, sales_metrics
 from casaflow.session import checkpoint_dir
-from casaflow.sources.tables import read_table
 
 FACTORS = ["dom", "supply", "ratio", "yoy"]
 # +1 when a high value favours sellers, -1 when it favours buyers.
@@ -59,17 +56,11 @@ K = 9
 
 # ----------------------------------------------------------------- factors
 
-def market_factors(events: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Per market month: sales, pendings and the four factors."""
-    keys = ["cbsa_code", "report_date"]
-    summary = month_summary(events, as_of).select(*keys, "sales", F.col("months_supply").alias("supply"))
-    pend = pending_metrics(events, as_of).select(*keys, "pendings", F.col("median_dom").cast("double").alias("dom"))
-    ratio = sales_metrics(events, as_of).select(*keys, F.col("mean_ratio").alias("ratio"))
-    yoy = price_yoy(events, as_of).select(*keys, F.col("price_yoy").alias("yoy"))
-    return (
-        summary.join(pend, keys, "left").join(ratio, keys, "left").join(yoy, keys, "left")
-        .fillna(0, ["pendings"])
-        .select(*keys, "sales", "pendings", *FACTORS)
+def market_factors(panel: DataFrame) -> DataFrame:
+    """Per market month of the metric panel: sales, pendings and the four factors."""
+    return panel.where(F.col("region_type") == "market").select(
+        "cbsa_code", "report_date", "sales", "pendings", F.col("median_dom").cast("double").alias("dom"),
+        F.col("months_supply").alias("supply"), F.col("mean_sale_to_ask").alias("ratio"), F.col("price_yoy").alias("yoy"),
     )
 
 
@@ -91,10 +82,6 @@ def training_rows(factors: DataFrame, as_of: date = DEFAULT_AS_OF, months: int =
     )
 
 
-def _events(spark: SparkSession, root: str, as_of: date) -> DataFrame:
-    return feed_a_events(read_table(spark, root, "status_events"), as_of)
-
-
 # ----------------------------------------------------------- standardising
 
 def largest_markets(rows: DataFrame, n: int = 100) -> DataFrame:
@@ -454,7 +441,9 @@ def _stored(df: DataFrame) -> DataFrame:
 
 
 def _factors(spark: SparkSession, root: str, as_of: date) -> DataFrame:
-    return _stored(market_factors(_events(spark, root, as_of), as_of))
+    from casaflow.plans.market_panel import stored_panel
+
+    return _stored(market_factors(stored_panel(spark, root, as_of)).hint("rebalance"))
 
 
 def _rows(spark: SparkSession, root: str, as_of: date) -> DataFrame:

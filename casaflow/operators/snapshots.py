@@ -10,12 +10,13 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casaflow import DEFAULT_AS_OF
 from casaflow.functions.status import FEED_B_DELISTED, FEED_B_OTHER_DELISTED, map_status_b
 from casaflow.operators.events import _sql_list
+from casaflow.session import checkpoint_dir
 from casaflow.sources.tables import read_table
 
 SNAPSHOT_LISTING = ["source_id", "source_listing_id"]
@@ -102,37 +103,37 @@ def listing_date_spans(events: DataFrame, listing: list[str], keys: list[str]) -
     return days.join(events.select(*listing, *keys).distinct(), listing)
 
 
+def _matchable(spans: DataFrame, key_sets: list[list[str]]) -> DataFrame:
+    """Each span once for every key set whose keys it has, and for every year it touches."""
+    def values(keys: list[str]) -> Column:
+        return F.when(reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys)), F.array(*keys))
+
+    sets = F.array(*(F.struct(F.lit(i).alias("key_set"), values(keys).alias("match_on")) for i, keys in enumerate(key_sets)))
+    years = F.explode(F.sequence(F.year("first_date"), F.year("last_date"))).alias("year")
+    return spans.select("*", years).select("*", F.inline(F.filter(sets, lambda x: x["match_on"].isNotNull())))
+
+
 def duplicated_listings(b_spans: DataFrame, a_spans: DataFrame, key_sets: list[list[str]], listing: list[str]) -> DataFrame:
     """The ids of B listings that an A listing with overlapping dates duplicates, by any of their keys.
 
-    Each key set is one matching pass (for example parcel number, shared id,
-    street name and unit), always together with street number and ZIP. An A
-    listing matches when it shares the keys and its first or last day lies in
-    B's span, or its span contains B's. Each pass is a semi-join: an equi-join
-    on the keys, where NULL matches nothing, with the date test as a residual.
+    Each key set is one way to match (for example parcel number, shared id, street name and unit), always together
+    with street number and ZIP; NULL matches nothing. Spans are dealt into years, so one equi-join on key set, keys
+    and year finds every overlap, and an address with very many listings spreads over the years.
     """
-    overlap = (
-        F.col("_af").between(F.col("first_date"), F.col("last_date"))
-        | F.col("_al").between(F.col("first_date"), F.col("last_date"))
-        | ((F.col("_af") <= F.col("first_date")) & (F.col("_al") >= F.col("last_date")))
-    )
-    passes = []
-    for keys in key_sets:
-        a = a_spans.select(*(F.col(k).alias(f"_a_{k}") for k in keys), F.col("first_date").alias("_af"),
-                           F.col("last_date").alias("_al"))
-        same = overlap
-        for key in keys:
-            same = same & (F.col(key) == F.col(f"_a_{key}"))
-        passes.append(b_spans.join(a, same, "left_semi").select(*listing))
-    return reduce(DataFrame.unionByName, passes).distinct()
+    on = ["key_set", "match_on", "year"]
+    a = _matchable(a_spans, key_sets).select(*(F.col(c).alias(f"a_{c}") for c in (*on, "first_date", "last_date"))).distinct()
+    b = _matchable(b_spans, key_sets)
+    same = reduce(lambda x, y: x & y, (b[c] == a[f"a_{c}"] for c in on))
+    overlap = (F.col("a_first_date") <= F.col("last_date")) & (F.col("a_last_date") >= F.col("first_date"))
+    return b.join(a, same & overlap, "left_semi").select(*listing).distinct()
 
 
 def drop_cross_feed_duplicates(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Feed B listings that do not duplicate a feed A listing by parcel, shared id or street address.
 
     Both feeds are reduced to listing spans keyed by cleaned parcel number,
-    shared id, cleaned street name and unit, street number and ZIP; three
-    anti-join passes then drop the duplicated B listings.
+    shared id, cleaned street name and unit, street number and ZIP; one join
+    finds the duplicated B listings.
     """
     from casaflow.functions import text as tx
     from casaflow.operators.events import feed_a_events
@@ -163,6 +164,8 @@ def drop_cross_feed_duplicates(spark: SparkSession, root: str, as_of: date = DEF
     b_spans = b_events.join(b_keys, SNAPSHOT_LISTING).groupBy(*SNAPSHOT_LISTING, *keys).agg(
         F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date")
     )
+    checkpoint_dir(spark)
+    b_spans = b_spans.checkpoint()
     a_spans = listing_date_spans(a, ["property_id", "list_id"], keys)
     passes = [
         ["apn_key", "number_key", "zip_key"],

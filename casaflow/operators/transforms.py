@@ -83,12 +83,6 @@ def split_train_test(series: DataFrame, keys: list[str], order: str, train: int
     )
 
 
-def trailing_mean(value: str, keys: list[str], order: str, k: int) -> Column:
-    """Mean of the current and ``k - 1`` previous rows; NULL until ``k`` non-null values exist."""
-    w = _w(keys, order).rowsBetween(1 - k, 0)
-    return F.when(F.count(value).over(w) == k, F.avg(value).over(w))
-
-
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], ties: str = "min", name: str = "rank"
                 ) -> DataFrame:
     """Adds a rank within each key group: ``min`` (SQL rank), ``row`` (row number) or ``average`` of ties."""

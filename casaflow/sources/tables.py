@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,8 +83,6 @@ def save_table(df: DataFrame, path: str, mode: str = "replace", partition_by: li
     the newest version, and nothing already stored is deleted. ``append``
     adds the rows to ``path`` itself.
     """
-    import uuid
-
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     if mode == "append":
         writer.mode("append").parquet(path)
@@ -94,8 +94,18 @@ def save_table(df: DataFrame, path: str, mode: str = "replace", partition_by: li
     return target
 
 
-def export_csv(df: DataFrame, folder: str, name: str, stamp: str | None = None) -> str:
-    """Writes a headed CSV export into a new folder ``folder/name[_stamp]`` and returns its path."""
-    path = f"{folder}/{name}_{stamp}" if stamp else f"{folder}/{name}"
-    df.write.mode("errorifexists").option("header", True).csv(path)
-    return path
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest version that ``save_table`` finished under ``path``; one whose write was cut off doesn't count."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/run_id=*/_SUCCESS")
+    files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((file.getPath().getParent().toString() for file in files), default=None)
+
+
+def source_version(spark: SparkSession, root: str, *names: str) -> str:
+    """A name for the present content of some input tables: it changes with their sizes and times of writing."""
+    seen = [root]
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        seen += [name, files.getContentSummary(path).getLength(), files.getFileStatus(path).getModificationTime()]
+    return hashlib.sha256(repr(seen).encode()).hexdigest()[:16]

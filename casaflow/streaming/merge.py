@@ -30,6 +30,7 @@ from casaflow.sources.tables import read_table
 
 KEY = ["list_id", "property_id", "event_date", "status"]
 OUTPUT = [*KEY, "price", "received_ts"]
+MODULUS = (1 << 61) - 1
 
 
 def keyed_rows(raw: DataFrame) -> DataFrame:
@@ -89,8 +90,10 @@ def incremental_merge(spark: SparkSession, raw: DataFrame, out: str, batch_month
     month = (F.year("event_date") * 100 + F.month("event_date")).cast("int")
     rows = keyed_rows(raw).withColumn("ym", month)
     columns = [F.col(c) for c in rows.columns]
+    # A sum, since equal rows would cancel each other out in an exclusive or.
+    hashes = F.sum(F.xxhash64(*columns, *(c.isNull() for c in columns)).cast("decimal(20,0)"))
     found = rows.groupBy(batch_of("received_ts", batch_months).alias("batch")).agg(
-        F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*columns, *(c.isNull() for c in columns))).alias("fingerprint")
+        F.count("*").alias("rows"), F.pmod(hashes, F.lit(MODULUS)).cast("long").alias("fingerprint")
     )
     log_path = os.path.join(out, "merge_log")
     log = sorted(spark.read.parquet(log_path).collect(), key=lambda r: r.step) if _exists(spark, log_path) else []

@@ -67,3 +67,17 @@ def test_settlement_over_several_files_equals_one_file(spark, odd_root, tmp_path
     several = settlement.late_event_settlement(spark, str(tmp_path / "tables"), out=str(tmp_path / "several"))
     one = settlement.late_event_settlement(spark, odd_root, out=str(tmp_path / "one"))
     assert _rows(several) == _rows(one)
+
+
+def test_merge_tells_batches_of_repeated_rows_apart(spark, tmp_path):
+    # Two made-up deliveries of one year, each a single row sent twice.
+    def sent_twice(listing):
+        row = (listing, "p", "2024-01-05 10:00:00", "Active", 100000, "2024-01-05 12:00:00", False)
+        return spark.createDataFrame([row, row], "list_id string, property_id string, event_ts string, status string, "
+                                     "price int, received_ts string, deleted boolean").select(
+            "list_id", "property_id", F.to_timestamp_ntz("event_ts").alias("event_ts"), "status", "price",
+            F.to_timestamp_ntz("received_ts").alias("received_ts"), "deleted")
+
+    out = str(tmp_path / "merged")
+    merge.incremental_merge(spark, sent_twice("first"), out)
+    assert {r.list_id for r in merge.incremental_merge(spark, sent_twice("second"), out).collect()} == {"first", "second"}
