@@ -6,9 +6,10 @@ files of the shared folder. A directory maps the leading bits of a key to a
 bucket. It starts with one bucket and doubles while a bucket holds more keys
 than its capacity, so every bucket is one contiguous range of keys.
 
-Only texts whose key occurs more than once are moved and compared; equal texts
-collapse inside each task before the shuffle, so a text with very many copies
-costs one row per task.
+The directory sends every key to the task that owns its bucket. There the texts of a key
+form a chain, and comparing their bytes decides which are equal. A key that occurs once has
+nothing to be compared with and travels without its text. Copies of a text collapse into at
+most ``PARTS`` rows before they are sent, so a text with very many copies costs little.
 
 Defined results for odd input: a null text counts as empty; a null id ranks
 below every other id; rows that repeat both id and text are the same document
@@ -20,15 +21,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casaflow.llm.text import ascii_lower, cut_lineage, key_bitmaps, read_table, where_in_bitmaps
+from casaflow.llm.text import ascii_lower, cut_lineage, drop_rows, key_bitmaps, read_table, where_in_bitmaps
 from casaflow.session import checkpoint_dir
 
 #: The directory has at most 2**12 slots; fuller buckets then simply hold longer files.
 MAX_DEPTH = 12
 BUCKET_KEYS = 20_000
+#: Copies of one text are summed in this many parts before the owner of its key sums them up.
+PARTS = 64
 
 
 def _entries(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -69,26 +72,25 @@ def build_index(
     texts = _entries(docs, id_col, text_col)
     entries = cut_lineage(texts.select("id", "key", F.unhex(F.sha2("body", 256)).alias("digest")))
 
-    # Texts that share a key form a chain; grouping by the text itself compares their bytes.
-    repeated = key_bitmaps(entries.groupBy("key").count().where("count > 1"), "key")
-    compared = (
-        where_in_bitmaps(texts, "key", repeated)
-        .groupBy("key", "body").agg(F.max("id").alias("keep_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .select("key", F.unhex(F.sha2("body", 256)).alias("digest"), "keep_id", "copies")
-    )
-    single = (
-        entries.groupBy("key", "digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("copies"))
-        .where("copies = 1")
-    )
     slots = entries.groupBy(_slot(F.col("key")).alias("slot")).agg(F.approx_count_distinct("key").alias("keys"))
     directory = grow_directory({r["slot"]: r["keys"] for r in slots.collect()}, capacity)
-    bucket = F.element_at(F.lit(directory), (_slot(F.col("key")) + 1).cast("int"))
-    (
-        single.unionByName(compared).withColumn("bucket", bucket)
-        .repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key")
-        .write.partitionBy("bucket").parquet(path)
+    bucket = F.element_at(F.lit(directory), (_slot(F.col("key")) + 1).cast("int")).alias("bucket")
+
+    keys = entries.groupBy("key").agg(F.count("*").alias("copies"), F.max("id").alias("keep_id"), F.first("digest").alias("digest"))
+    keys = cut_lineage(keys)
+    candidates = where_in_bitmaps(texts, "key", key_bitmaps(keys.where("copies > 1"), "key"))
+    fewer = candidates.groupBy("key", "body", F.pmod(F.xxhash64("id"), F.lit(PARTS)).alias("part")).agg(
+        F.max("id").alias("keep_id"), F.count("*").alias("copies")
     )
+    owned = fewer.select(bucket, "key", "body", "keep_id", "copies").repartition("bucket")
+    chain = Window.partitionBy("bucket", "key")
+    compared = (
+        owned.groupBy("bucket", "key", "body").agg(F.max("keep_id").alias("keep_id"), F.sum("copies").alias("copies"))
+        .withColumn("chained", F.sum("copies").over(chain)).where("chained > 1")
+        .select("bucket", "key", F.unhex(F.sha2("body", 256)).alias("digest"), "keep_id", "copies")
+    )
+    alone = keys.where("copies = 1").select(bucket, "key", "digest", "keep_id", "copies").repartition("bucket")
+    alone.unionByName(compared).sortWithinPartitions("bucket", "key").write.partitionBy("bucket").parquet(path)
     return entries
 
 
@@ -104,14 +106,12 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each different text: the one with the largest id."""
+    groups = cut_lineage(exact_groups(docs, id_col, text_col).select(
+        F.col(id_col).alias("id"), F.xxhash64("digest").alias("key"), F.col("keep_id").eqNullSafe(F.col(id_col)).alias("stays")
+    ))
     digest = F.unhex(F.sha2(ascii_lower(F.coalesce(F.col(text_col), F.lit(""))), 256))
-    keep = exact_groups(docs, id_col, text_col).where(F.col("keep_id").eqNullSafe(F.col(id_col)))
-    keep = keep.select(F.col("keep_id").alias("_keep_id"), F.col("digest").alias("_keep_digest")).distinct()
-    marked = docs.withColumn("_digest", digest)
-    kept = marked.join(
-        keep, marked[id_col].eqNullSafe(keep["_keep_id"]) & (marked["_digest"] == keep["_keep_digest"]), "left_semi"
-    )
-    return kept.dropDuplicates([id_col, "_digest"]).select(docs.columns)
+    repeated = groups.groupBy("id", "key").count().where("count > 1")
+    return drop_rows(docs, [F.col(id_col), F.xxhash64(digest)], groups.where("NOT stays"), repeated)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,15 +4,19 @@ A document is the set of its word shingles. Two documents are linked when the
 Jaccard similarity of their sets reaches a threshold; a component is everything that
 links connect.
 
-Each of several trees deals the sets into nodes by ``LEVELS`` minwise hashes of its own,
-so often that a linked pair shares a node with the stated chance. A node of up to
-``NODE_DOCS`` documents is compared exhaustively, on full sets, and answers with a star:
-every linked document and the smallest id of its group, never pairs. Nodes of different
-trees with the same documents are compared once. Equal sets are one document to the
-trees, so exact copies cost nothing.
-
-Documents of larger nodes share a template or are copies of each other. Blocks with some
-common pivot documents connect most copies cheaply. An exact prefix join then finds every
+Each of several trees branches the documents by minwise tokens of their sets. The first
+``LEVELS`` tokens are each tree's own. A node that still has more than ``NODE_DOCS``
+documents branches again: every document follows ``CHILDREN`` chosen tokens into as many
+children, so that a linked pair rarely parts for good, however deep the tree gets. There are
+enough trees for a linked pair to share a leaf with the stated chance.
+
+A leaf is compared exhaustively, on full sets, and answers with a star: every linked
+document and the smallest id of its group, never pairs. Leaves of different trees with the
+same documents are compared once. Equal sets are one document to the trees, so exact copies
+cost nothing.
+
+Documents that stay together whatever the token are copies of each other. Blocks with some
+common pivot documents connect most of them cheaply. An exact prefix join then finds every
 link that is left between them: linked sets have one of their rarest shingles in common.
 
 Defined results for odd input: a null, empty or blank text has an empty set and is
@@ -25,6 +29,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,16 +37,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.llm.text import cut_lineage, key_bitmaps, read_table, where_in_bitmaps
+from casaflow.llm.text import cut_lineage, drop_rows, key_bitmaps, read_table, where_in_bitmaps
 
 LEVELS = 3
+CHILDREN = 2
+#: Further levels of a tree. Documents that are in a large node even then are joined exactly.
+MORE_LEVELS = 6
 NODE_DOCS = 1_000
 #: Shingles of all documents of a node; bounds the memory of a comparison.
 NODE_SHINGLES = 1_000_000
 PIVOTS = 32
 #: Shingle frequencies are counted in 2 ** SLOT_BITS slots. They only order shingles, so shared slots do no harm.
 SLOT_BITS = 18
-SKETCH = "struct<n:long,set_a:long,set_b:long,nodes:array<long>>"
+SKETCH = "struct<n:long,set_a:long,set_b:long,nodes:array<long>,tokens:array<int>>"
 
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
@@ -75,17 +83,31 @@ class Shingler:
         return np.unique(total)
 
 
+def staying_together(similarity: float) -> float:
+    """The chance that a pair at the threshold shares a leaf below a node, at any depth.
+
+    It is lost where it parts in every child: the chance q of that solves q = (1 - s + s q) ** CHILDREN."""
+    lost = 0.0
+    for _ in range(200):
+        lost = (1 - similarity + similarity * lost) ** CHILDREN
+    return 1 - lost
+
+
 def trees_needed(similarity: float, recall: float) -> int:
-    """Trees so that a pair at the threshold shares a node in one of them with chance ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**LEVELS))
+    """Trees so that a pair at the threshold shares a leaf in one of them with chance ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**LEVELS * staying_together(similarity)))
 
 
-def tree_nodes(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """The node of a set in each tree. Every level of every tree has its own minwise hash, so trees are
+def minwise_tokens(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The token that each level of each tree chooses. Every one has a minwise hash of its own, so trees are
     independent for sets of any size."""
     parts = np.split(found, range(10_000, len(found), 10_000))
-    tokens = np.min([np.multiply.outer(factors, part).min(-1) for part in parts], axis=0)
-    nodes = np.arange(len(factors), dtype=np.uint64)
+    return np.min([np.multiply.outer(factors, part).min(-1) for part in parts], axis=0)
+
+
+def tree_nodes(tokens: np.ndarray) -> np.ndarray:
+    """The node of a set in each tree after its own levels."""
+    nodes = np.arange(len(tokens), dtype=np.uint64)
     for level in range(LEVELS):
         nodes = mix(nodes + tokens[:, level])
     return nodes
@@ -105,11 +127,15 @@ def _sketcher(width: int, trees: int):
             for text in texts:
                 found = shingles(text)
                 if not len(found):
-                    rows.append((0, 0, 0, []))
+                    rows.append((0, 0, 0, [], []))
                     continue
                 a, b = np.bitwise_xor.reduce(found), np.bitwise_xor.reduce(mix(found))
-                rows.append((len(found), *np.array([a, b]).view(np.int64).tolist(), tree_nodes(found, factors).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n", "set_a", "set_b", "nodes"])
+                tokens = minwise_tokens(found, factors)
+                rows.append((
+                    len(found), *np.array([a, b]).view(np.int64).tolist(), tree_nodes(tokens).view(np.int64),
+                    (mix(tokens.ravel()) >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                ))
+            yield pd.DataFrame(rows, columns=["n", "set_a", "set_b", "nodes", "tokens"])
 
     return F.pandas_udf(sketch, SKETCH)
 
@@ -118,23 +144,47 @@ def _fits() -> Column:
     return (F.col("docs") <= NODE_DOCS) & ((F.col("shingles") <= NODE_SHINGLES) | (F.col("docs") == 2))
 
 
-def _tree_nodes(heads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``id, node`` for nodes of at least two documents that can be compared, and for the larger ones
-    with their ``docs`` and ``shingles``."""
-    nodes = heads.select("id", "n", F.explode("nodes").alias("node"))
-    sizes = cut_lineage(
-        nodes.groupBy("node").agg(
-            F.count("*").alias("docs"), F.sum("n").alias("shingles"),
-            F.bit_xor(F.xxhash64("id")).alias("who"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("who2"),
-        ).where("docs > 1")
-    )
-    small = sizes.where(_fits()).groupBy("docs", "who", "who2").agg(F.min("node").alias("node")).select("node")
-    large = sizes.where(~_fits()).select("node", "docs", "shingles")
-    return nodes.join(small, "node").select("id", "node"), nodes.join(large, "node").drop("n")
+def _leaves(heads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``id, node`` for leaves of at least two documents, and ``id, node, docs, shingles`` for nodes that branching
+    doesn't split."""
+    nodes = heads.select("id", "n", F.explode("nodes").alias("node"), F.lit(None).cast("long").alias("within"))
+    leaves, stuck = [], []
+    for level in range(MORE_LEVELS + 1):
+        sizes = cut_lineage(
+            nodes.groupBy("node").agg(
+                F.count("*").alias("docs"), F.sum("n").alias("shingles"), F.max("within").alias("within"),
+                F.bit_xor(F.xxhash64("id")).alias("who"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("who2"),
+            ).where("docs > 1")
+        )
+        small = sizes.where(_fits()).groupBy("docs", "who", "who2").agg(F.min("node").alias("node")).select("node")
+        leaves.append(nodes.join(small, "node").select("id", "node"))
+        # A child with most of its parent's documents would only repeat it.
+        split = F.col("within").isNull() | (2 * F.col("docs") <= F.col("within")) if level < MORE_LEVELS else F.lit(False)
+        large = sizes.where(~_fits()).withColumn("split", split)
+        kept = large.where("NOT split").select("node", "docs", "shingles")
+        stuck.append(nodes.join(kept, "node").select("id", "node", "docs", "shingles"))
+        again = cut_lineage(large.where("split").select("node", F.col("docs").alias("within")))
+        if again.isEmpty():
+            break
+        nodes = cut_lineage(_children(nodes.drop("within").join(again, "node"), heads))
+    return reduce(DataFrame.union, leaves), reduce(DataFrame.union, stuck)
+
+
+def _children(level: DataFrame, heads: DataFrame) -> DataFrame:
+    """The children that the documents of some nodes go to. A node chooses which of their tokens count."""
+    def child(k: Column) -> Column:
+        chosen = F.pmod(F.xxhash64("node", k), F.size("tokens")).cast("int")
+        return F.xxhash64("node", k, F.get("tokens", chosen))
+
+    every = F.transform(F.sequence(F.lit(1), F.lit(CHILDREN)), child)
+    return level.join(heads.select("id", "tokens"), "id").select("id", "n", F.explode(every).alias("child"), "within").withColumnRenamed("child", "node")
 
 
 def _blocks(level: DataFrame) -> DataFrame:
-    """Deals large nodes into blocks; about ``PIVOTS`` documents of a node are in all of them."""
+    """Deals large nodes into blocks; about ``PIVOTS`` documents of a node are in all of them.
+
+    Half of the nodes are enough, since an exact join finds the links that are left."""
+    level = level.where(F.pmod("node", F.lit(2)) == 0)
     blocks = F.ceil(F.greatest(F.col("docs") * 2 / NODE_DOCS, F.col("shingles") * 2 / NODE_SHINGLES)).cast("int")
     place = F.xxhash64("id", "node")
     everywhere = F.pmod(place, F.greatest(F.col("docs") / PIVOTS, F.lit(1)).cast("long")) == 0
@@ -315,7 +365,7 @@ def near_groups(
     sketches = cut_lineage(texts.select("doc", "row", sketch.alias("s")).select("doc", "row", "s.*"))
     # From here a set stands for all documents that have it; its first hash is its id.
     sets = sketches.where("n > 0").groupBy("set_a", "set_b").agg(
-        F.min(F.struct("doc", "row", "n", "nodes")).alias("head")
+        F.min(F.struct("doc", "row", "n", "nodes", "tokens")).alias("head")
     )
     heads = cut_lineage(sets.select(F.col("set_a").alias("id"), "head.*"))
 
@@ -329,7 +379,7 @@ def near_groups(
         together = together.repartition("node").sortWithinPartitions("node")
         return together.mapInPandas(_comparer(width, percent), "a long, b long").where("a != b")
 
-    small, large = _tree_nodes(heads)
+    small, large = _leaves(heads)
     large = cut_lineage(large)
     if large.isEmpty():
         roots = connected_components(links(small))
@@ -358,9 +408,11 @@ def near_groups(
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
     """``docs`` with one document of each component, and rows that repeat an id and text once."""
-    gone = near_groups(docs, id_col, text_col, **limits).where(~F.col("stays")).select(F.col("row_key").alias("_row")).distinct()
-    keyed = docs.withColumn("_row", _row_key(id_col, text_col))
-    return keyed.join(gone, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
+    groups = cut_lineage(near_groups(docs, id_col, text_col, **limits).select(
+        F.col(id_col).cast("long").alias("id"), F.col("row_key").alias("key"), "stays"
+    ))
+    repeated = groups.groupBy("id", "key").count().where("count > 1")
+    return drop_rows(docs, [F.col(id_col).cast("long"), _row_key(id_col, text_col)], groups.where("NOT stays"), repeated)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
