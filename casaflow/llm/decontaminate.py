@@ -167,7 +167,7 @@ def find_items(
 ) -> DataFrame:
     """``docs`` plus the struct ``hits``: ``n_words``, the hit runs of words as ``starts`` and ``ends``
     (exclusive), the same runs in code points as ``first_chars`` and ``last_chars`` (exclusive), and the
-    ids of the ``items`` found."""
+    ids of the ``items`` found. A column of ``docs`` called ``hits`` gives way to it."""
     found = docs
     for block in _blocks(items, item_id, item_text, block_words):
         automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
@@ -197,7 +197,8 @@ def _search(automaton: Broadcast):
             ))
         return pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items", "first_chars", "last_chars"])
 
-    return search
+    # Otherwise a filter on the result and the result itself would each run the search.
+    return search.asNondeterministic()
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -222,10 +223,13 @@ def _without_hits(text: Column) -> Column:
 def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text", max_coverage: float = 0.5, **search) -> DataFrame:
     """``docs`` with every hit run of words cut out of its text; a document goes as a whole where
     more than ``max_coverage`` of its words are hit."""
-    found = find_items(docs, items, text, **search)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
+    found = find_items(rows, items, **search)
     hit = F.aggregate("hits.ends", F.lit(0), lambda n, x: n + x) - F.aggregate("hits.starts", F.lit(0), lambda n, x: n + x)
-    clean = F.when(F.size("hits.starts") > 0, _without_hits(F.col(text))).otherwise(F.col(text))
-    return found.where(hit <= max_coverage * F.col("hits.n_words")).withColumn(text, clean).select(docs.columns)
+    clean = F.when(F.size("hits.starts") > 0, _without_hits(F.col("text"))).otherwise(F.col("text"))
+    return found.where(hit <= max_coverage * F.col("hits.n_words")).select(
+        *(clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns)
+    )
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,9 +44,10 @@ def keep_bitmaps(
     keys = lines.withColumn("line", ascii_lower(F.btrim("line", F.lit(ASCII_SPACE)))).where(
         F.length("line") >= min_chars
     )
-    hashed = keys.select(
+    # Stored first, because dealing rows into ranges reads them twice.
+    hashed = cut_lineage(keys.select(
         F.xxhash64("line").alias("key"), F.xxhash64(F.lit("second"), "line").alias("key2"), "doc", "version", "pos"
-    )
+    ))
     sorted_keys = hashed.repartitionByRange("key", "key2", "doc", "version").sortWithinPartitions(
         "key", "key2", "doc", "version", "pos"
     )
@@ -76,7 +77,8 @@ def _runs(dropped: Column) -> Column:
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the dropped lines gone from the text, plus ``n_lines`` and ``n_dropped``."""
+    """``docs`` with the dropped lines gone from the text, plus ``n_lines`` and ``n_dropped``, which take the place
+    of columns of that name."""
     rows = docs.select(F.struct("*").alias("row"), *_document(id_col, text_col), _lines(F.col(text_col)).alias("lines"))
     dropped = F.flatten(
         F.transform(
@@ -89,7 +91,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", t
     return (
         rows.join(bitmaps, ["doc", "version"], "left").withColumn("dropped", dropped)
         .select(
-            *(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns),
+            *(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns
+              if c not in ("n_lines", "n_dropped")),
             F.size("lines").cast("long").alias("n_lines"),
             F.size(F.filter("dropped", lambda x: x)).cast("long").alias("n_dropped"),
         )

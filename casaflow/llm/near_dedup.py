@@ -42,7 +42,9 @@ from casaflow.llm.text import cut_lineage, drop_rows, key_bitmaps, read_table, w
 LEVELS = 3
 CHILDREN = 2
 #: Further levels of a tree. Documents that are in a large node even then are joined exactly.
-MORE_LEVELS = 6
+MORE_LEVELS = 4
+#: A token splits a node if no more of its documents than this choose the same one.
+SPLIT_PERCENT = 85
 NODE_DOCS = 1_000
 #: Shingles of all documents of a node; bounds the memory of a comparison.
 NODE_SHINGLES = 1_000_000
@@ -147,7 +149,7 @@ def _fits() -> Column:
 def _leaves(heads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``id, node`` for leaves of at least two documents, and ``id, node, docs, shingles`` for nodes that branching
     doesn't split."""
-    nodes = heads.select("id", "n", F.explode("nodes").alias("node"), F.lit(None).cast("long").alias("within"))
+    nodes = heads.select("id", "n", F.posexplode("nodes").alias("tree", "node")).withColumn("within", F.lit(None).cast("long"))
     leaves, stuck = [], []
     for level in range(MORE_LEVELS + 1):
         sizes = cut_lineage(
@@ -158,26 +160,26 @@ def _leaves(heads: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         small = sizes.where(_fits()).groupBy("docs", "who", "who2").agg(F.min("node").alias("node")).select("node")
         leaves.append(nodes.join(small, "node").select("id", "node"))
-        # A child with most of its parent's documents would only repeat it.
-        split = F.col("within").isNull() | (2 * F.col("docs") <= F.col("within")) if level < MORE_LEVELS else F.lit(False)
+        # A child with nearly all of its parent's documents would only repeat it.
+        split = F.col("within").isNull() | (100 * F.col("docs") <= SPLIT_PERCENT * F.col("within")) if level < MORE_LEVELS else F.lit(False)
         large = sizes.where(~_fits()).withColumn("split", split)
         kept = large.where("NOT split").select("node", "docs", "shingles")
         stuck.append(nodes.join(kept, "node").select("id", "node", "docs", "shingles"))
         again = cut_lineage(large.where("split").select("node", F.col("docs").alias("within")))
         if again.isEmpty():
             break
-        nodes = cut_lineage(_children(nodes.drop("within").join(again, "node"), heads))
+        nodes = cut_lineage(_children(nodes.drop("within").join(again, "node"), heads, level))
     return reduce(DataFrame.union, leaves), reduce(DataFrame.union, stuck)
 
 
-def _children(level: DataFrame, heads: DataFrame) -> DataFrame:
-    """The children that the documents of some nodes go to. A node chooses which of their tokens count."""
-    def child(k: Column) -> Column:
-        chosen = F.pmod(F.xxhash64("node", k), F.size("tokens")).cast("int")
-        return F.xxhash64("node", k, F.get("tokens", chosen))
+def _children(parents: DataFrame, heads: DataFrame, level: int) -> DataFrame:
+    """The children that the documents of some nodes go to, by tokens that their tree has not used above."""
+    def child(k: int) -> Column:
+        chosen = F.pmod(LEVELS * (F.col("tree") + 1) + CHILDREN * level + k, F.size("tokens"))
+        return F.xxhash64("node", F.lit(k), F.get("tokens", chosen))
 
-    every = F.transform(F.sequence(F.lit(1), F.lit(CHILDREN)), child)
-    return level.join(heads.select("id", "tokens"), "id").select("id", "n", F.explode(every).alias("child"), "within").withColumnRenamed("child", "node")
+    every = F.explode(F.array(*map(child, range(CHILDREN)))).alias("child")
+    return parents.join(heads.select("id", "tokens"), "id").select("id", "n", "tree", every, "within").withColumnRenamed("child", "node")
 
 
 def _blocks(level: DataFrame) -> DataFrame:

@@ -22,10 +22,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.llm.text import cut_lineage, read_table
+from casaflow.llm.text import cut_lineage, let, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 WORD = r"\p{L}{3,}"
+#: A word that stands alone, not inside an address or a longer name.
+WHOLE_WORD = r"(?<![\p{L}\p{N}._%+@-])\p{L}{3,}+(?![\p{N}_%+@]|[.-][\p{L}\p{N}])"
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 #: Stands for a separator between two characters of a match, so that patterns need no nested
@@ -33,22 +35,46 @@ SPAN = "array<struct<start:int,end:int,value:string>>"
 JOIN = "\x01"
 
 
-def _spans(text: Column, pattern: str | Column, valid: Callable[[Column], Column]) -> Column:
+def _spans(text: Column, pattern: str, valid: Callable[[Column], Column]) -> Column:
     """Start, end and value of each match of ``pattern`` that passes ``valid``."""
-    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("value"))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = F.transform(
+        F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("value")),
+        lambda x, i: F.struct(i.alias("at"), F.length(x["before"]).alias("gap"), x["value"].alias("value")),
+    )
+
+    def place(pairs: Column) -> Column:
+        sizes = F.transform(pairs, lambda x: x["gap"] + F.coalesce(F.length(x["value"]), F.lit(0)))
+        kept = F.filter(pairs, lambda x: F.coalesce(valid(x["value"]), F.lit(False)))
+
+        def span(pair: Column, before: Column) -> Column:
+            start = before + pair["gap"]
+            return F.struct(start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"))
+
+        return let(kept, lambda some: F.when(F.size(some) > 0, _sums_before(sizes, some, span)).otherwise(F.array().cast(SPAN)))
+
+    return let(pairs, place)
+
+
+def _sums_before(sizes: Column, pairs: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of each pair and the sum of all ``sizes`` before its place ``at``.
+
+    Sums are known at the start of each block of as many sizes as there are blocks, so a pair adds up one block at most."""
+    def total(sizes: Column, start: Column, count: Column) -> Column:
+        return F.aggregate(F.slice(sizes, start + 1, count), F.lit(0), lambda a, b: a + b)
+
+    def in_blocks(sizes: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(sizes))).cast("int")
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["before"])
-        end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        keep = F.coalesce(valid(pair["value"]), F.lit(False))
-        more = F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), more.alias("spans"))
+        def place(width: Column) -> Column:
+            starts = F.transform(F.sequence(F.lit(0), width), lambda block: total(sizes, F.lit(0), block * width))
+            return let(starts, lambda starts: F.transform(pairs, lambda x: use(
+                x, F.get(starts, (x["at"] / width).cast("int")) + total(sizes, x["at"] - x["at"] % width, x["at"] % width)
+            )))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.aggregate(pairs, start, step, lambda state: state["spans"])
+        return let(width, place)
+
+    return let(sizes, in_blocks)
 
 
 def _digits(value: Column) -> Column:
@@ -157,24 +183,37 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = _with_entities(docs, id_col, text_col)
     entities = _entity_rows(rows)
     terms = disclosing_terms(docs, rows, text_col, **limits)
-    word_edge = r"(?iu)(?<![\p{L}\p{N}._%+@-])(?:", r")(?![\p{L}\p{N}_%+@]|[.-][\p{L}\p{N}])"
-    patterns = (
+    listed = (
         entities.select("id", "version", "entity").distinct().join(terms, "entity")
-        .groupBy("id", "version").agg(F.array_sort(F.collect_set("term")).alias("terms"))
-        .select(
-            F.col("id").alias("in_id"), F.col("version").alias("in_version"),
-            F.concat(F.lit(word_edge[0]), F.array_join("terms", "|"), F.lit(word_edge[1])).alias("pattern"),
-        )
+        .groupBy(F.col("id").alias("in_id"), F.col("version").alias("in_version"))
+        .agg(_dealt(F.collect_set("term")).alias("terms"))
     )
     none = F.array().cast(SPAN)
     same = F.col("id").eqNullSafe(F.col("in_id")) & (F.col("version") == F.col("in_version"))
-    term_spans = _spans(F.col("text"), F.col("pattern"), lambda v: v.isNotNull())
-    return rows.join(patterns, same, "left").select(
+    term_spans = _spans(F.col("text"), WHOLE_WORD, lambda word: _is_dealt(F.lower(word), F.col("terms")))
+    return rows.join(listed, same, "left").select(
         F.col("id").alias(id_col), *(F.col("found")[kind].alias(kind) for kind in KINDS),
-        F.when(F.col("pattern").isNotNull(), term_spans).otherwise(none).alias("term"),
+        F.when(F.col("terms").isNotNull(), term_spans).otherwise(none).alias("term"),
     )
 
 
+def _place(term: Column, places: Column) -> Column:
+    return F.pmod(F.xxhash64(term), places).cast("int")
+
+
+def _dealt(terms: Column) -> Column:
+    """The terms in as many short lists as the square root of their number, so that a word is looked up in one of them."""
+    def deal(all_terms: Column) -> Column:
+        places = F.ceil(F.sqrt(F.size(all_terms))).cast("int")
+        return F.transform(F.sequence(F.lit(0), places - 1), lambda at: F.filter(all_terms, lambda term: _place(term, places) == at))
+
+    return let(terms, deal)
+
+
+def _is_dealt(word: Column, lists: Column) -> Column:
+    return F.array_contains(F.get(lists, _place(word, F.size(lists))), word)
+
+
 def sanitise(text: Column, spans: dict[str, Column]) -> Column:
     """The text with each span replaced by its kind in brackets, e.g. ``[EMAIL]``; overlaps merge into the first."""
 

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casaflow.llm.text import ASCII_SPACE, cut_lineage, read_table
+from casaflow.llm.text import ASCII_SPACE, cut_lineage, let, read_table
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -41,11 +41,6 @@ MAX_WORD_DISTANCE = 0.6
 CLASSES = (r"\p{Ll}+", r"\p{Lu}+", r"\p{Nd}+", r"""[.,;:!?'"()-]+""", r"[^ \t-\r]+")
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _single_spaces(text: Column) -> Column:
     """Every white space character as a space."""
     return reduce(lambda out, character: F.replace(out, F.lit(character), F.lit(" ")), ASCII_SPACE[1:], text)

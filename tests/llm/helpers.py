@@ -15,8 +15,9 @@ def documents(spark, rows, extra=False):
     """``rows`` of (doc_id, text) as a documents table; ``extra`` adds columns whose names operators might use."""
     if not extra:
         return spark.createDataFrame(rows, "doc_id long, text string")
-    schema = "doc_id long, text string, key long, doc long, version long, pos int, n long, id long"
-    return spark.createDataFrame([(i, t, 1, 2, 3, 4, 5, 6) for i, t in rows], schema)
+    names = ["key", "doc", "version", "pos", "n", "id", "hits", "_digest", "_row", "row", "part", "listed"]
+    schema = ", ".join(["doc_id long", "text string", *(f"{name} long" for name in names)])
+    return spark.createDataFrame([(i, t, *range(len(names))) for i, t in rows], schema)
 
 
 def folder(name):

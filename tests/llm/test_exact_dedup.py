@@ -32,7 +32,7 @@ def test_nulls_empty_texts_and_case_rules(spark):
 def test_one_row_stays_for_each_text(spark):
     rows = [(1, "a"), (2, "A"), (2, "A"), (2, "b"), (None, "c"), (None, "c"), (4, None), (5, "")]
     kept = drop_exact_copies(documents(spark, rows, extra=True))
-    assert "version" in kept.columns and len(kept.columns) == 8
+    assert all(tuple(r)[2:] == tuple(range(12)) for r in kept.collect())
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == [(2, "A"), (2, "b"), (5, ""), (None, "c")]
 
 

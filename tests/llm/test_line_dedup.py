@@ -37,7 +37,7 @@ def test_odd_lines(spark):
     got = apply_bitmaps(docs, keep_bitmaps(docs)).collect()
     found = [(r.doc_id, r.n_lines, r.n_dropped, sha256(r.text or "")) for r in got]
     assert sorted(found, key=str) == brute(rows)
-    assert len(got[0]) == 10
+    assert len(got[0]) == 16
 
 
 def test_empty_table(spark):

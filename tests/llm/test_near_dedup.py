@@ -74,6 +74,21 @@ def test_edited_copies_that_are_similar_only_to_their_original(spark, monkeypatc
     assert {r.component_id for r in groups} == {0}
 
 
+def test_documents_that_share_half_their_words_branch_until_nodes_are_small(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_DOCS", 100)
+    rows = []
+    for i in range(1000):  # half of the words are common to all
+        own = [f"c{k}" for k in range(100)] + [f"p{i}x{k}" for k in range(100)]
+        rows += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(own[:-20] + [f"q{i}"]))]
+    found, leaves = [], near_dedup._leaves
+    monkeypatch.setattr(near_dedup, "_leaves", lambda heads: found.append((heads, leaves(heads))) or found[0][1])
+    groups = near_groups(documents(spark, rows), width=1, percent=80).collect()
+    assert {(r.doc_id, r.component_id) for r in groups} == {(i, i - i % 2) for i in range(2000)}
+    heads, (small, _) = found[0]
+    deeper = small.join(heads.selectExpr("explode(nodes) AS node"), "node", "left_anti").groupBy("node").count()
+    assert 2 <= deeper.agg({"count": "max"}).first()[0] <= 100 and deeper.count() > 100
+
+
 def test_short_texts_are_linked_as_reliably_as_long_ones(spark):
     rows = []
     for i in range(3000):  # 7 and 6 shingles
@@ -88,6 +103,7 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(3, text), (1, text + " end"), (1, "another text under the same id"), (None, text), (7, None), (8, ""), (3, text)]
     kept = drop_near_copies(documents(spark, rows, extra=True)).collect()
     assert sorted((r.doc_id, len(r.text or "")) for r in kept) == [(1, 30), (1, len(text) + 4), (7, 0), (8, 0)]
+    assert all(tuple(r)[2:] == tuple(range(12)) for r in kept)
     assert drop_near_copies(documents(spark, [])).count() == 0
 
 

@@ -96,3 +96,13 @@ def test_capitalised_names_beyond_ascii_are_protected(spark):
 
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_long_texts_that_share_an_address(spark):
+    """Made-up words; nearly all of them give the address away, because no other text has them."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(letters[i // 26**k % 26] for k in range(4)) for i in range(50_000)]
+    text = " ".join(words) + " mail a.b@example.org"
+    rows = [(1, text), (2, text + " again")] + [(i, f"other text {i}") for i in range(3, 40)]
+    found = {r.doc_id: r for r in find_personal_data(documents(spark, rows)).collect()}
+    assert len(found[1].term) == 50_001 and found[1].term[49_999][:2] == (249_995, 249_999)
