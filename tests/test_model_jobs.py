@@ -114,3 +114,17 @@ def test_heat_is_scaled_within_a_market(spark):
     got = {r.zip: (r.heat_yoy, r.heat_dom, r.heat_supply, r.heat_index) for r in reports.heat_scores(snap).collect()}
     assert got["a"] == (0.0, 1.0, 1.0, 1.0) and got["b"] == (1.0, 0.0, 0.0, 0.0)
     assert got["c"] == pytest.approx((0.5, 0.75, 0.25, 0.5)) and got["d"] == (None, None, None, 0.5)
+
+
+def test_history_averages_both_models_and_needs_only_the_pooled_one(spark):
+    """Statistics of mean 0 and deviation 1, doubled for the first market; both models weigh the sale-to-ask ratio alone.
+    The index is the mean of the scores as a whole number."""
+    names = [f"{f}_{m} double" for f in index.FACTORS for m in ("mean", "std")]
+    stats = spark.createDataFrame([(m, 90, *[0.0, deviation] * 4) for m, deviation in ((0, 1.0), (1, 2.0), (2, 1.0))],
+                                  "cbsa_code int, n long, " + ", ".join(names))
+    models = spark.createDataFrame([(0, 90, 0.5, 0.0, 0.0, 1.0, 0.0), (1, 90, 1.0, 0.0, 0.0, 3.0, 0.0)], index.MODEL_SCHEMA)
+    rows = spark.createDataFrame([(m, month(LAST - k), 0.0, 0.0, ratio, 0.0) for m in (1, 2) for k, ratio in enumerate((1.0, 9.0))],
+                                 "cbsa_code int, report_date date, dom double, supply double, ratio double, yoy double")
+    got = {(r.cbsa_code, r.report_date): (r.pooled_score, r.regional_score, r["index"]) for r in index.score_history(rows, stats, models).collect()}
+    assert got == {(1, month(LAST)): (1.5, 2.5, 2.0), (1, month(LAST - 1)): (9.5, 14.5, 5.0),
+                   (2, month(LAST)): (1.5, None, 2.0), (2, month(LAST - 1)): (9.5, None, 5.0)}
