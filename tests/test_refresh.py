@@ -65,6 +65,34 @@ def test_overlapping_listings_merge_into_one_episode(spark):
     assert len(ids) == 1 and next(iter(ids)).startswith("episode_")
 
 
+def test_a_task_holds_few_sorts_of_a_bounded_part(spark, monkeypatch, capsys):
+    # Made-up histories: each home is listed, delisted twice and sold through a second listing.
+    ev = _events(spark, [
+        (f"p{i}", name, date(2023, month, 1 + i % 20), status, 200000 + i)
+        for i in range(60)
+        for name, month, status in (("a", 1, "active"), ("a", 2, "delisted"), ("a", 3, "delisted"),
+                                    ("b", 6, "active"), ("b", 8, "sale"))
+    ])
+    whole = r.to_intervals(r.repair_history(ev, r.FEED_B, date(2025, 8, 20))[0])
+    monkeypatch.setattr(r, "PART_ROWS", 5)
+    assert r.dealt(ev, "property_id").rdd.getNumPartitions() == 60
+    parts = r.to_intervals(r.repair_history(ev, r.FEED_B, date(2025, 8, 20))[0])
+    capsys.readouterr()
+    parts.explain()
+    assert capsys.readouterr().out.count("Sort [") <= 4
+    assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_list_price_of_a_sale_is_the_median_of_the_day_before(spark):
+    # Made-up history: two statuses with different prices on the day before the sale.
+    ev = _events(spark, [
+        ("p", "l", date(2024, 1, 1), "active", 100000), ("p", "l", date(2024, 2, 1), "pending", 300000),
+        ("p", "l", date(2024, 2, 1), "active", 200000), ("p", "l", date(2024, 3, 1), "sale", 400000),
+    ])
+    sale = r.to_intervals(ev).where("status = 'sale'").collect()
+    assert [(x.list_price, x.sale_price) for x in sale] == [(200000, 400000)]
+
+
 @pytest.fixture(scope="module")
 def fact(spark, odd_root, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("refresh"))
