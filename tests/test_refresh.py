@@ -194,6 +194,17 @@ def test_only_listings_that_feed_a_holds_are_dropped(spark):
     assert r.drop_feed_a_duplicates(b, b, a.limit(0)).count() == b.count()
 
 
+def test_listings_are_matched_in_bounded_parts(spark, monkeypatch):
+    # Made-up listings: every second home of feed B is in feed A too.
+    day = date(2024, 5, 1)
+    b = spark.createDataFrame([(f"p{i}", "l", day, str(i), None, "1", None, None, "00001") for i in range(40)], STAGE)
+    a = b.where("cast(apn AS int) % 2 = 0")
+    monkeypatch.setattr(r, "PART_ROWS", 2)
+    assert r.part_count(b) == 20 or r.part_count(b) == spark.sparkContext.defaultParallelism
+    kept = r.drop_feed_a_duplicates(b, b, a)
+    assert {int(row.apn) % 2 for row in kept.collect()} == {1} and kept.count() == 20
+
+
 def test_rows_that_differ_in_where_a_value_stands_are_not_repeats(spark):
     from casaflow.operators.events import distinct_rows
 
