@@ -200,7 +200,7 @@ def test_listings_are_matched_in_bounded_parts(spark, monkeypatch):
     b = spark.createDataFrame([(f"p{i}", "l", day, str(i), None, "1", None, None, "00001") for i in range(40)], STAGE)
     a = b.where("cast(apn AS int) % 2 = 0")
     monkeypatch.setattr(r, "PART_ROWS", 2)
-    assert r.part_count(b) == 20 or r.part_count(b) == spark.sparkContext.defaultParallelism
+    assert r.part_count(b) == max(spark.sparkContext.defaultParallelism, 20)
     kept = r.drop_feed_a_duplicates(b, b, a)
     assert {int(row.apn) % 2 for row in kept.collect()} == {1} and kept.count() == 20
 
