@@ -63,3 +63,11 @@ def test_each_key_set_matches_only_overlapping_listings(spark):
     ], schema)
     found = duplicated_listings(b, a, [["apn"], ["alt"], ["street"]], ["id"]).collect()
     assert sorted(r.id for r in found) == ["parcel", "shared id", "street"]
+
+
+def test_no_feed_is_sent_whole_to_every_task_for_matching(spark):
+    day, columns = date(2024, 5, 1), "id string, first_date date, last_date date, apn string"
+    spans = spark.createDataFrame([(str(i), day, day, str(i)) for i in range(3)], columns)
+    found = duplicated_listings(spans, spans.where("apn != '1'"), [["apn"]], ["id"])
+    assert {row.id for row in found.collect()} == {"0", "2"}
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
