@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from casaflow.functions.dates import last_day_of, month_index_of
 from casaflow.operators import evaluate, index, indicators, reports
@@ -99,6 +100,21 @@ def test_lead_regressions_match_plain_least_squares(spark, data_root):
     assert got and got == {day: (len(v), pytest.approx(np.mean(v))) for day, v in found.items()}
 
 
+def plan(df) -> str:
+    return df._jdf.queryExecution().toString()
+
+
+def test_small_areas_fit_their_models_once(spark):
+    """Derived supply and price change read the stored forecasts."""
+    rows = [("01234", month(LAST - k), 300_000.0 - 500 * k, 20.0, 1.0, 30, 60) for k in range(60)]
+    panel = spark.createDataFrame(rows, "zip string, report_date date, median_price double, median_days_listed double, "
+                                        "sale_to_ask double, sales long, active long")
+    series = zip_reports.with_derived(zip_reports.small_area_forecasts(panel, AS_OF))
+    assert "FlatMapGroupsInPandas" not in plan(series)
+    months = {r.metric: r.n for r in series.where("kind = 'forecast'").groupBy("metric").agg(F.count("*").alias("n")).collect()}
+    assert months["median_price"] == months["sales"] == months["months_supply"] == months["price_yoy"] == 12
+
+
 def test_snapshots_compare_each_time_with_the_year_before(spark):
     rows = [("01234", "median_price", month(LAST + k), 1000.0 + k * k) for k in range(-24, 13)]
     series = spark.createDataFrame(rows + [("01234", "sales", month(LAST), 5.0)], "zip string, metric string, report_date date, value double")
