@@ -115,6 +115,20 @@ def test_small_areas_fit_their_models_once(spark):
     assert months["median_price"] == months["sales"] == months["months_supply"] == months["price_yoy"] == 12
 
 
+def test_markets_of_zip_reports_are_ranked_once(spark, data_root, monkeypatch):
+    """The ZIP tables get stored markets, not a plan that reads the feed again."""
+    class Given(Exception):
+        pass
+
+    def tables(spark, root, as_of, markets):
+        raise Given(markets)
+
+    monkeypatch.setattr(zip_reports, "_tables", tables)
+    with pytest.raises(Given) as given:
+        zip_reports.forecast_zip_series(spark, data_root, AS_OF)
+    assert "status_events" not in plan(given.value.args[0]) and "parquet" not in plan(given.value.args[0]).lower()
+
+
 def test_snapshots_compare_each_time_with_the_year_before(spark):
     rows = [("01234", "median_price", month(LAST + k), 1000.0 + k * k) for k in range(-24, 13)]
     series = spark.createDataFrame(rows + [("01234", "sales", month(LAST), 5.0)], "zip string, metric string, report_date date, value double")
