@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,10 +40,15 @@ def read_records(spark: SparkSession, paths: str | list[str], schema: T.StructTy
 
 def load_records(spark: SparkSession, paths: str | list[str], schema: T.StructType, out: str) -> tuple[str, str]:
     """Writes the good records to a typed table and the bad ones, whole, to a quarantine table, both new versions
-    under ``out``. Returns their folders. The quarantine has ``record``, ``reason`` and the first column, as far as known."""
-    records = read_records(spark, paths, schema)
-    good = save_table(records.where("_reason IS NULL").select(*schema.names), f"{out}/records")
-    bad = records.where("_reason IS NOT NULL").select(
-        schema.names[0], F.col("_reason").alias("reason"), F.col(RECORD).alias("record")
-    )
-    return good, save_table(bad, f"{out}/quarantine")
+    under ``out``. Returns their folders. The quarantine has ``record``, ``reason`` and the first column, as far as known.
+
+    The files are parsed once: until both tables are written, the records stay on the executors' disks."""
+    records = read_records(spark, paths, schema).persist(StorageLevel.DISK_ONLY)
+    try:
+        good = save_table(records.where("_reason IS NULL").select(*schema.names), f"{out}/records")
+        bad = records.where("_reason IS NOT NULL").select(
+            schema.names[0], F.col("_reason").alias("reason"), F.col(RECORD).alias("record")
+        )
+        return good, save_table(bad, f"{out}/quarantine")
+    finally:
+        records.unpersist()

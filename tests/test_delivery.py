@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casaflow.operators.cleaning import extract_unit_from_address
 from casaflow.operators.snapshots import duplicated_listings
+from casaflow.sources import delivery
 from casaflow.sources.delivery import load_records
 from casaflow.sources.tables import newest_version, save_table
 
@@ -26,6 +27,25 @@ def test_bad_records_are_kept_whole_with_a_reason(spark, tmp_path):
     ]
 
 
+def test_both_tables_come_from_one_reading_of_the_files(spark, tmp_path, monkeypatch):
+    # Made-up records: one without an id, a good and a bad one sent twice, and an empty line.
+    file = tmp_path / "a.csv"
+    file.write_text("id,price\n,5\n1,6\n1,6\n\n2,n/a\n2,n/a\n,n/a\n3\n")
+
+    def save_then_replace_file(table, path):
+        saved = save_table(table, path)
+        file.write_text("id,price\n9,n/a\n")
+        return saved
+
+    monkeypatch.setattr(delivery, "save_table", save_then_replace_file)
+    schema = spark.createDataFrame([], "id string, price int").schema
+    good, bad = load_records(spark, str(file), schema, str(tmp_path / "out"))
+    assert sorted(map(repr, map(tuple, spark.read.parquet(good).collect()))) == ["('1', 6)", "('1', 6)", "(None, 5)"]
+    assert sorted(map(repr, map(tuple, spark.read.parquet(bad).collect()))) == [
+        "('2', 'type', '2,n/a')", "('2', 'type', '2,n/a')", "('3', 'fields', '3')", "(None, 'type', ',n/a')",
+    ]
+
+
 def test_newest_version_ignores_an_unfinished_write(spark, tmp_path):
     path = str(tmp_path / "t")
     assert newest_version(spark, path) is None
