incremental_event_merge: find every batch's months in the first pass

Symptom: Merging newly received rows scanned the whole feed twice for each batch: once to list the event months it touches, once to merge its rows.
Evidence: On 614,450 rows and 13 batches that made 27 scans besides the stored months, and the month scans read as many rows as the merges.
Fix: The pass that counts and fingerprints the batches now groups by event month too, so the months are known before the first merge. The merge log keeps its figures, and a stored table continues as before.
Effect: at 1 GB of input CPU 529 -> 505 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 2.93 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1450 -> 1327 s, shuffle 6.90 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 27.67 -> 18.66 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 465 -> 534 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 2.93 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -21,6 +21,7 @@ is stored, so any number of runs gives the result of one. Nothing is deleted.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,20 +93,24 @@ def incremental_merge(spark: SparkSession, raw: DataFrame, out: str, batch_month
     columns = [F.col(c) for c in rows.columns]
     # A sum, since equal rows would cancel each other out in an exclusive or.
     hashes = F.sum(F.xxhash64(*columns, *(c.isNull() for c in columns)).cast("decimal(20,0)"))
-    found = rows.groupBy(batch_of("received_ts", batch_months).alias("batch")).agg(
+    found = rows.groupBy(batch_of("received_ts", batch_months).alias("batch"), "ym").agg(
         F.count("*").alias("rows"), F.pmod(hashes, F.lit(MODULUS)).cast("long").alias("fingerprint")
     )
+    parts = defaultdict(list)  # the event months that each batch touches
+    for part in found.where("batch IS NOT NULL").collect():
+        parts[part.batch].append(part)
+    batches = [(b, sum(p.rows for p in ps), sum(p.fingerprint for p in ps) % MODULUS) for b, ps in sorted(parts.items())]
     log_path = os.path.join(out, "merge_log")
     log = sorted(spark.read.parquet(log_path).collect(), key=lambda r: r.step) if _exists(spark, log_path) else []
     merged_before = {(r.batch, r.rows, r.fingerprint) for r in log}
     manifest: dict[int, str] = {}
     if log:
         manifest = {int(r.ym): r.path for r in spark.read.parquet(log[-1].manifest).collect()}
-    todo = sorted(tuple(r) for r in found.where("batch IS NOT NULL").collect() if tuple(r) not in merged_before)
+    todo = [batch for batch in batches if batch not in merged_before]
     for step, (b, count, fingerprint) in enumerate(todo, log[-1].step + 1 if log else 0):
         since, until = (_month_start((b + i) * batch_months) for i in (0, 1))
         batch = rows.where((F.col("received_ts") >= since) & (F.col("received_ts") < until))
-        months = sorted(r[0] for r in batch.select("ym").distinct().collect())
+        months = sorted(p.ym for p in parts[b])
         stored = _read_partitions(spark, [manifest[m] for m in months if m in manifest])
         candidates = batch.drop("ym") if stored is None else stored.unionByName(batch.drop("ym"))
         version = os.path.join(out, "versions", f"batch={b}-{_run_id()}")

@@ -81,3 +81,33 @@ def test_merge_tells_batches_of_repeated_rows_apart(spark, tmp_path):
     out = str(tmp_path / "merged")
     merge.incremental_merge(spark, sent_twice("first"), out)
     assert {r.list_id for r in merge.incremental_merge(spark, sent_twice("second"), out).collect()} == {"first", "second"}
+
+
+def test_merge_reads_its_rows_once_for_all_batches_and_once_for_each(spark, tmp_path):
+    # Made-up arrivals of two years: one sent twice, one without ids and price, one whose arrival time is missing.
+    rows = [
+        ("a", "p", "2023-01-05 10:00:00", "Active", 100000, "2023-01-05 12:00:00", False),
+        ("a", "p", "2023-01-05 10:00:00", "Active", 100000, "2023-01-05 12:00:00", False),
+        (None, None, "2023-03-05 10:00:00", "Sale", None, "2023-03-06 00:00:00", False),
+        ("a", "p", "2023-01-05 10:00:00", "Active", 90000, "2024-02-01 00:00:00", False),
+        ("b", "p", "2024-01-05 10:00:00", "Active", 80000, None, False),
+    ]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    schema = "list_id string, property_id string, event_ts string, status string, price int, received_ts string, deleted boolean"
+    table = spark.createDataFrame(rows, schema).mapInPandas(counted, schema).select(
+        "list_id", "property_id", F.to_timestamp_ntz("event_ts").alias("event_ts"), "status", "price",
+        F.to_timestamp_ntz("received_ts").alias("received_ts"), "deleted")
+    out = str(tmp_path / "merged")
+    merged = merge.incremental_merge(spark, table, out)
+    assert {(r.list_id, r.price) for r in merged.collect()} == {("a", 90000), (None, None)}
+    assert merged.count() == 2
+    # A batch is known by these figures in tables stored earlier, so they must not change.
+    log = spark.read.parquet(os.path.join(out, "merge_log")).orderBy("step").select("batch", "rows", "fingerprint")
+    assert _rows(log) == [(2023, 3, 844565710037722964), (2024, 1, 2203968877913113662)]
+    assert read.value == 3 * len(rows)
