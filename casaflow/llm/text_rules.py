op11: shuffle the words of the language references once

Symptom: Counting each language's reference words shuffled more data than the documents hold.
Evidence: On 0.10 GB of documents the words were shuffled three times: once as written, then twice again without their case, for the most common words and for the totals. Together 131 MB were written and read.
Fix: Words are now counted without their case from the start and stored once, and both later steps read that. Characters are summed for each text instead of each different word, so spellings needn't be kept apart.
Effect: at 0.6 GB of input CPU 881 -> 827 s, shuffle 0.44 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 6056 -> 5823 s, shuffle 2.61 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 18.14 GB, longest task 103 -> 87 s, peak JVM execution memory of a task 302 -> 201 MB; with hot keys, at 0.6 GB of input CPU 446 -> 461 s, shuffle 0.21 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.55 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 84 -> 135 MB.

@@ -140,14 +140,14 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     languages = [row[0] for row in frequent.collect()]
     texts = docs.where(F.col(text_col).isNotNull()).select(_listed(lang_col, languages), F.col(text_col).alias("text"))
 
-    # Everything else is counted over the different words.
-    split = F.explode(F.split(_single_spaces(F.col("text")), " "))
-    written = cut_lineage(texts.select("lang", split.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")))
-    counts = written.select("lang", "n", F.posexplode(character_counts(F.col("word"))).alias("class", "size"))
-    characters = counts.groupBy("lang", "class").agg(F.sum(F.col("n") * F.col("size")).alias("n")).groupBy("lang").agg(
+    counts = texts.select("lang", F.posexplode(character_counts(F.col("text"))).alias("class", "size"))
+    characters = counts.groupBy("lang", "class").agg(F.sum("size").alias("n")).groupBy("lang").agg(
         F.array_sort(F.collect_list(F.struct("class", "n"))).alias("characters")
     )
-    uses = written.where("word != ''").groupBy("lang", F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+    # Each word of a language is one row, whatever its case. These rows are stored, so words are shuffled only once.
+    split = F.explode(F.split(_single_spaces(F.lower("text")), " "))
+    said = texts.select("lang", split.alias("word")).where("word != ''")
+    uses = cut_lineage(said.groupBy("lang", "word").agg(F.count("*").alias("n")))
     by_use = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     top = uses.where(~F.contains("word", F.lit("\\"))).withColumn("rank", F.row_number().over(by_use)).where(F.col("rank") <= COMMON_WORDS).groupBy("lang").agg(
         F.array_sort(F.collect_list(F.struct("rank", "word", "n"))).alias("top"), F.sum("n").alias("top_uses")

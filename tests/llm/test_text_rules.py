@@ -4,6 +4,8 @@ from collections import Counter
 
 import pytest
 
+from casaflow.llm import text_rules
+from casaflow.llm.text import cut_lineage
 from casaflow.llm.text_rules import judge_texts, quality_rules
 from tests.llm.helpers import documents, folder, texts
 
@@ -77,3 +79,27 @@ def test_odd_rows_and_clashing_names(spark):
 
 def test_empty_table(spark):
     assert judge_texts(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+
+
+def test_references_count_words_of_any_case_and_shuffle_them_once(spark, monkeypatch):
+    # Made-up texts: capitals, a final sigma, a backslash, white space of all kinds, repeated, blank and missing values.
+    docs = spark.createDataFrame([
+        (1, "The cat, the\tCAT ΟΔΟΣ οδος", "en"), (1, "The cat, the\tCAT ΟΔΟΣ οδος", "en"),
+        (2, "a\\b A\\B 12\n\n7", "de"), (3, " \n ", "fr"), (4, None, "it"), (5, "x", None), (None, "X y", ""),
+    ], "doc_id long, text string, lang string")
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(text_rules, "cut_lineage", stored)
+    found = {r.lang: (r.characters, r.common, r.words) for r in text_rules.language_references(docs).collect()}
+    assert found == {
+        "en": ([24, 16, 0, 2, 0], ["the", "οδος", "cat", "cat,"], [4, 4, 2, 2, 0]),
+        "de": ([2, 2, 3, 0, 2], ["12", "7"], [1, 1, 2]),
+        "fr": ([0, 0, 0, 0, 0], None, None),
+        "": ([2, 1, 0, 0, 0], ["x", "y"], [2, 1, 0]),
+    }
+    by_word = re.findall(r"hashpartitioning\(lang#\d+, (?!class)\w+#", "".join(plans))
+    assert len(by_word) == 1
